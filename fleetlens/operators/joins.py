@@ -1,0 +1,20 @@
+"""Join helpers: broadcast only what has been measured to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a configuration-sized side (rules, roles, subnets) is broadcast.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The count stops at ``max_rows + 1`` rows, so checking a large side costs little. Sides
+    above the bound fall back to Spark's shuffle joins, where adaptive execution splits skewed
+    partitions.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
