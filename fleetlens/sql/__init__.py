@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+
+Each constant is a query over the input tables registered as views under their own names.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
