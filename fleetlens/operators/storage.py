@@ -168,7 +168,7 @@ def price_table(spark: SparkSession, prices: Sequence[tuple[str, str, str, str]]
         .select("tier", "redundancy", "charge", F.col("price").cast("decimal(18,6)").alias("unit_price"))
 
 
-def storage_cost(ledger: DataFrame, prices: DataFrame, until: str | None = None) -> DataFrame:
+def storage_cost(ledger: DataFrame, prices: DataFrame, until: str | None = None, period: str = "month") -> DataFrame:
     """Daily cost of a storage ledger per account, tier, redundancy and charge.
 
     ``ledger``: account, day, tier, redundancy, written_gb, deleted_gb, restored_gb (decimals).
@@ -177,7 +177,8 @@ def storage_cost(ledger: DataFrame, prices: DataFrame, until: str | None = None)
     ``sequence``, and the stored volume is the running sum of writes minus deletes. Charges:
     storage on the stored volume, write on writes, retrieval and egress on restores, replication
     on writes of geo-redundant data. Prices join as a broadcast of the fixed rate card; amounts
-    are exact decimals.
+    are exact decimals. Charges with zero quantity are dropped, and the result is summed per
+    ``period`` ('day' or 'month'): storage quantities are then GB-days.
     """
     dec = "decimal(18,3)"
     keys = ["account", "tier", "redundancy"]
@@ -199,7 +200,8 @@ def storage_cost(ledger: DataFrame, prices: DataFrame, until: str | None = None)
         F.struct(F.lit("retrieval").alias("charge"), F.col("restored_gb").alias("gb")),
         F.struct(F.lit("egress").alias("charge"), F.col("restored_gb").alias("gb")),
         F.struct(F.lit("replication").alias("charge"), F.col("written_gb").alias("gb")))).alias("u"))
-    usage = usage.select(*keys, "day", "u.charge", "u.gb")
+    usage = usage.select(*keys, "day", "u.charge", "u.gb").where(F.col("gb") != 0)
     priced = usage.join(F.broadcast(prices), ["tier", "redundancy", "charge"], "inner")
-    return priced.select(*keys, "day", "charge", "gb", "unit_price",
-                         (F.col("gb") * F.col("unit_price")).cast("decimal(24,6)").alias("cost"))
+    start = F.col("day") if period == "day" else F.trunc("day", "month")
+    return priced.groupBy(*keys, start.alias("period_start"), "charge", "unit_price").agg(
+        F.sum("gb").alias("quantity"), F.sum(F.col("gb") * F.col("unit_price")).cast("decimal(24,6)").alias("cost"))

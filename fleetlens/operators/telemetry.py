@@ -54,11 +54,12 @@ def window_averages(readings: DataFrame, key: str = "deviceid", time_col: str =
     row per task and window.
     """
     df = with_load(readings) if "load" in metrics and "load" not in readings.columns else readings
-    start = window_start(F.col(time_col), size)
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in metrics:
         aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_count")]
-    g = df.groupBy(F.col(key), start.alias("window_start")).agg(*aggs)
+    # An event-time window (not a derived column) keeps the grouping valid on a watermarked stream.
+    g = (df.groupBy(F.col(key), F.window(F.col(time_col), size).alias("_w")).agg(*aggs)
+         .withColumn("window_start", F.col("_w.start")))
     cols = [F.col(key), F.col("window_start"), window_end(F.col("window_start"), size).alias("window_end"),
             F.col("readings")]
     cols += [F.coalesce(F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_count")), F.lit(0.0)).alias(m)

@@ -77,3 +77,20 @@ def encrypt_documents(spark: SparkSession, data_dir: str, key: bytes | None = No
     restored = dc.decrypt_documents(spark.read.parquet(path), key)
     return restored.join(docs.select("doc_id", "text"), "doc_id", "inner").select(
         "doc_id", "restored", F.col("restored").eqNullSafe(F.col("text")).alias("same"))
+
+
+def export_billing_into(spark: SparkSession, costs: DataFrame, root: str) -> DataFrame:
+    """Land daily billing rows (account, day, charge, cost) as a month-partitioned table and as CSV.
+
+    ``costs`` holds daily charges (``period_start`` is the day).
+
+    Costs are summed per account, day and charge; the table is the system of record and the
+    CSV export (one folder per run, header line) is for spreadsheet users. Returns the table.
+    """
+    daily = costs.groupBy("account", F.col("period_start").alias("usage_date"), "charge").agg(
+        F.sum("cost").cast("decimal(24,6)").alias("cost"))
+    daily = daily.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
+    append_table(daily, f"{root}/table", ("usage_month",))
+    table = spark.read.parquet(f"{root}/table")
+    table.drop("usage_month").write.mode("overwrite").option("header", True).csv(f"{root}/csv")
+    return table.select("account", "usage_date", "charge", "cost", "usage_month")
