@@ -16,12 +16,16 @@ _SCALE = 8  # decimal places kept for exact ceilings
 
 
 def ceil_ratio(numerator: Column, denominator: Decimal | Column, scale: int = _SCALE) -> Column:
-    """Smallest integer >= numerator / denominator, in exact integer arithmetic on scaled decimals."""
+    """Smallest integer >= numerator / denominator, exactly.
+
+    Both sides are scaled to whole numbers; with m = n + d - 1, m - pmod(m, d) is an exact
+    multiple of d, so the final division has an integer result and no rounding can occur.
+    """
     unit = Decimal(10) ** scale
     n = (numerator * F.lit(unit)).cast("decimal(38,0)")
     d = (denominator * F.lit(unit) if isinstance(denominator, Column) else F.lit(denominator * unit)).cast("decimal(38,0)")
-    q = F.when(n > 0, (n + d - F.lit(1)).cast("decimal(38,0)") / d).otherwise(n / d)
-    return F.when(n > 0, F.floor(q)).otherwise(F.ceil(q)).cast("bigint")
+    m = (n + d - F.lit(1)).cast("decimal(38,0)")
+    return ((m - F.pmod(m, d)) / d).cast("bigint")
 
 
 def clamp(c: Column, lo: int, hi: int) -> Column:
