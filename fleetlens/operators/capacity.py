@@ -49,7 +49,7 @@ def capacity_from_backlog(samples: DataFrame, lo: int = 0, hi: int = 8, size: st
         F.sum("value").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     need = ceil_ratio(F.col("_sum"), F.col("_n").cast("decimal(20,0)") * F.col("per"))
     return g.select("group_id", "mode", "window_start",
-                    (F.col("_sum") / F.col("_n")).cast("double").alias("mean"),
+                    (F.col("_sum").cast("double") / F.col("_n")).alias("mean"),
                     clamp(need, lo, hi).cast("int").alias("instances"))
 
 
@@ -82,5 +82,5 @@ def machine_metric_windows(samples: DataFrame, size: str = "60 seconds") -> Data
     """Per group, replica (NULL = group level), metric and window: counts, mean (0.0 when none), min, max."""
     return samples.groupBy("group_id", "replica", "metric", window_start(F.col("ts"), size).alias("window_start")).agg(
         F.count(F.lit(1)).alias("samples"), F.count("value").alias("valued"),
-        F.coalesce(F.avg("value").cast("double"), F.lit(0.0)).alias("avg"),
+        F.coalesce(F.avg(F.col("value").cast("double")), F.lit(0.0)).alias("avg"),
         F.min("value").cast("double").alias("min"), F.max("value").cast("double").alias("max"))

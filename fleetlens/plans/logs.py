@@ -82,3 +82,53 @@ def principal_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def container_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly error lines per container namespace and pod."""
     return lg.container_error_summary(_logs(spark, data_dir))
+
+
+# ---- reference SQL (DuckDB) over ``log_entries`` -------------------------------------------
+
+COMPUTE_ACTIVITY_SQL = """
+SELECT insert_id, ts AT TIME ZONE 'UTC' AS ts, log_name, resource.type AS resource_type,
+       proto_payload.method_name AS method_name
+FROM log_entries
+WHERE resource.type = 'gce_instance' AND log_name = 'projects/iot-prod-7731/logs/cloudaudit.googleapis.com%2Factivity'
+"""
+
+CREATED_MACHINES_PER_HOUR_SQL = """
+SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS window_start,
+       resource.labels['zone'] AS zone, resource.labels['project_id'] AS project_id,
+       count(DISTINCT insert_id) AS count
+FROM log_entries
+WHERE resource.type = 'gce_instance' AND lower(proto_payload.method_name) LIKE '%compute.instances.insert%'
+  AND operation.first
+GROUP BY 1, 2, 3
+"""
+
+PRINCIPAL_DAILY_CALLS_SQL = """
+WITH e AS (SELECT DISTINCT ON (insert_id) * FROM log_entries WHERE proto_payload IS NOT NULL)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, proto_payload.principal AS principal,
+       proto_payload.service_name AS service_name, count(*) AS calls,
+       count(*) FILTER (WHERE proto_payload.status_code IS NOT NULL AND proto_payload.status_code <> 0) AS failures,
+       count(DISTINCT proto_payload.method_name) AS methods
+FROM e GROUP BY 1, 2, 3
+"""
+
+CONTAINER_ERRORS_PER_HOUR_SQL = """
+WITH e AS (SELECT DISTINCT ON (insert_id) * FROM log_entries WHERE resource.type = 'k8s_container')
+SELECT make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour,
+       resource.labels['namespace_name'] AS namespace, resource.labels['pod_name'] AS pod, count(*) AS lines,
+       count(*) FILTER (WHERE upper(severity) = 'ERROR' OR starts_with(text_payload, 'panic:')) AS errors
+FROM e GROUP BY 1, 2, 3
+"""
+
+OPERATION_SPANS_SQL = """
+WITH e AS (SELECT DISTINCT ON (insert_id) * FROM log_entries WHERE operation.id IS NOT NULL),
+g AS (
+  SELECT operation.id AS operation_id, arg_min_null(proto_payload.method_name, (ts, insert_id)) AS method_name,
+         min(ts) FILTER (WHERE operation.first) AS started_at, max(ts) FILTER (WHERE operation.last) AS ended_at,
+         count(*) AS entries
+  FROM e GROUP BY 1
+)
+SELECT operation_id, method_name, started_at AT TIME ZONE 'UTC' AS started_at, ended_at AT TIME ZONE 'UTC' AS ended_at,
+       entries, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS duration_s
+FROM g
+"""

@@ -33,3 +33,12 @@ def network_reachability(spark: SparkSession, data_dir: str, sources: tuple[str,
 def connection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports, processes and peers per machine."""
     return nw.connection_summary(load(spark, data_dir, "net_flows"))
+
+
+# ---- reference SQL (DuckDB) over ``net_flows`` ---------------------------------------------
+
+CONNECTIONS_PER_HOST_SQL = """
+SELECT src_ip AS host, process, lower(protocol) AS protocol, port, count(*) AS flows, count(DISTINCT dst_ip) AS peers,
+       sum(bytes)::BIGINT AS bytes, min(ts) AT TIME ZONE 'UTC' AS first_seen, max(ts) AT TIME ZONE 'UTC' AS last_seen
+FROM net_flows GROUP BY 1, 2, 3, 4
+"""

@@ -69,3 +69,33 @@ def unhealthy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def backend_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily probe pass rate per backend."""
     return hl.backend_availability(load(spark, data_dir, "health_probes"))
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------------------
+
+VERSION_SHARE_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM mesh_requests),
+g AS (
+  SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, destination, coalesce(version, 'unknown') AS version,
+         count(*) AS requests, count(*) FILTER (WHERE status >= 500) AS errors
+  FROM r GROUP BY 1, 2, 3
+)
+SELECT *, requests / sum(requests) OVER (PARTITION BY day, destination) AS share FROM g
+"""
+
+MINUTE_SAMPLE_STATS_SQL = """
+SELECT group_id, replica, metric, make_timestamp(epoch_us(ts) - epoch_us(ts) % 60000000) AS window_start,
+       count(*) AS samples, count(value) AS valued, coalesce(CAST(avg(value) AS DOUBLE), 0.0) AS avg,
+       CAST(min(value) AS DOUBLE) AS min, CAST(max(value) AS DOUBLE) AS max
+FROM metric_samples GROUP BY 1, 2, 3, 4
+"""
+
+DAILY_BACKEND_PASS_RATE_SQL = """
+WITH p AS (SELECT DISTINCT ON (target, ts) *,
+             coalesce(status = 200 AND latency_s IS NOT NULL AND latency_s <= 5, false) AS pass
+           FROM health_probes)
+SELECT backend, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS probes, count(*) FILTER (WHERE pass) AS passes,
+       count(*) FILTER (WHERE pass) / count(*) AS pass_rate, count(DISTINCT target) AS targets,
+       max(latency_s) AS max_latency_s
+FROM p GROUP BY 1, 2
+"""

@@ -94,3 +94,46 @@ def export_billing_into(spark: SparkSession, costs: DataFrame, root: str) -> Dat
     table = spark.read.parquet(f"{root}/table")
     table.drop("usage_month").write.mode("overwrite").option("header", True).csv(f"{root}/csv")
     return table.select("account", "usage_date", "charge", "cost", "usage_month")
+
+
+# ---- reference SQL (DuckDB) over ``bucket_objects`` ----------------------------------------
+
+LIVE_BYTES_PER_BUCKET_SQL = """
+WITH o AS (SELECT DISTINCT ON (bucket, name, generation) * FROM bucket_objects WHERE is_live)
+SELECT bucket, false AS is_total, sum(size)::BIGINT AS bytes, count(*) AS objects FROM o GROUP BY bucket
+UNION ALL
+SELECT NULL, true, sum(size)::BIGINT, count(*) FROM o
+"""
+
+RETENTION_RELEASE_SQL = """
+WITH o AS (SELECT DISTINCT ON (bucket, name, generation) * FROM bucket_objects)
+SELECT bucket, name, generation, (created_at + INTERVAL 1825 DAY) AT TIME ZONE 'UTC' AS release_at,
+       (created_at + INTERVAL 1825 DAY > TIMESTAMPTZ '2025-04-11 00:00:00+00') OR coalesce(temporary_hold, false)
+         OR coalesce(event_based_hold, false) AS held
+FROM o
+"""
+
+EXPIRED_ARCHIVE_FILES_SQL = """
+WITH o AS (SELECT DISTINCT ON (bucket, name, generation) *,
+             CAST(floor((epoch_us(TIMESTAMPTZ '2025-04-11 00:00:00+00') - epoch_us(created_at)) / 86400000000.0) AS INTEGER)
+               AS age_days
+           FROM bucket_objects WHERE bucket = 'iot-archive-0')
+SELECT bucket, name, generation, age_days, size, is_live FROM o
+WHERE age_days >= 1825 AND NOT (coalesce(temporary_hold, false) OR coalesce(event_based_hold, false))
+"""
+
+MONTHLY_CLASS_MIX_SQL = """
+WITH o AS (SELECT DISTINCT ON (bucket, name, generation) * FROM bucket_objects)
+SELECT bucket, CAST(date_trunc('month', created_at AT TIME ZONE 'UTC') AS DATE) AS month, storage_class,
+       count(*) AS objects, sum(size)::BIGINT AS bytes, coalesce(sum(size) FILTER (WHERE is_live), 0)::BIGINT AS live_bytes
+FROM o GROUP BY 1, 2, 3
+"""
+
+GENERATION_INTERVALS_SQL = """
+WITH o AS (SELECT DISTINCT ON (bucket, name, generation) * FROM bucket_objects)
+SELECT bucket, name, generation, CAST(row_number() OVER w AS INTEGER) AS version,
+       created_at AT TIME ZONE 'UTC' AS valid_from,
+       coalesce(deleted_at, lead(created_at) OVER w) AT TIME ZONE 'UTC' AS valid_to,
+       generation = max(generation) OVER (PARTITION BY bucket, name) AS is_latest, is_live
+FROM o WINDOW w AS (PARTITION BY bucket, name ORDER BY generation)
+"""

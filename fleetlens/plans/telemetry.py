@@ -213,3 +213,134 @@ def backfill_into(spark: SparkSession, valid: DataFrame, table: str, date_from:
     # Materialise the merge before overwriting the partitions it was read from.
     merged = merged.checkpoint(eager=True)
     overwrite_partitions(merged, table, ("event_date",))
+
+
+# ---- reference SQL (DuckDB) over the ``messages`` table ------------------------------------
+
+# Valid readings: the same acceptance rules stated with DuckDB's JSON functions.
+VALID_READINGS_CTE = """
+WITH src AS (
+  SELECT msg_id, delivered_at, payload, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM messages
+), typed AS (
+  SELECT *, json_type(j) AS jt, json_type(j, '$.deviceid') AS dtype, json_type(j, '$.timestamp') AS ttype,
+         json_type(j, '$.I') AS itype, json_type(j, '$.U') AS utype, json_type(j, '$.Tm') AS mtype
+  FROM src
+), classified AS (
+  SELECT msg_id, delivered_at, payload,
+    CASE WHEN j IS NULL OR jt <> 'OBJECT' THEN 'malformed'
+         WHEN dtype IS DISTINCT FROM 'VARCHAR' OR json_extract_string(j, '$.deviceid') = '' THEN 'missing_deviceid'
+         WHEN ttype IS NULL OR ttype NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'missing_timestamp'
+         WHEN TRY_CAST(json_extract(j, '$.timestamp') AS DOUBLE) < 946684800
+           OR TRY_CAST(json_extract(j, '$.timestamp') AS DOUBLE) >= 4102444800 THEN 'bad_timestamp'
+         WHEN coalesce(itype, 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+           OR coalesce(utype, 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+           OR coalesce(mtype, 'NULL') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'bad_metric'
+    END AS reason,
+    json_extract_string(j, '$.deviceid') AS deviceid,
+    TRY_CAST(json_extract(j, '$.timestamp') AS DOUBLE) AS ts_epoch,
+    TRY_CAST(json_extract(j, '$.I') AS DOUBLE) AS "I",
+    TRY_CAST(json_extract(j, '$.U') AS DOUBLE) AS "U",
+    TRY_CAST(json_extract(j, '$.Tm') AS DOUBLE) AS "Tm"
+  FROM typed
+), readings AS (
+  SELECT msg_id, delivered_at, deviceid, ts_epoch,
+         make_timestamp(CAST(trunc(ts_epoch * 1000000) AS BIGINT)) AS event_time, "I", "U", "Tm"
+  FROM classified WHERE reason IS NULL
+)
+"""
+
+READINGS_SQL = VALID_READINGS_CTE + """
+SELECT msg_id, delivered_at AT TIME ZONE 'UTC' AS delivered_at, deviceid, ts_epoch, event_time, "I", "U", "Tm"
+FROM readings
+"""
+
+REJECTS_SQL = VALID_READINGS_CTE + """
+SELECT msg_id, delivered_at AT TIME ZONE 'UTC' AS delivered_at, payload, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+READINGS_PER_DEVICE_SQL = VALID_READINGS_CTE + """
+SELECT deviceid, count(*) AS count, avg("Tm") AS temp_avr FROM readings GROUP BY deviceid
+"""
+
+MINUTE_AVERAGES_SQL = VALID_READINGS_CTE + """
+, w AS (
+  SELECT deviceid, make_timestamp(epoch_us(event_time) - epoch_us(event_time) % 60000000) AS window_start,
+         "I", "U", "Tm", "U" * "I" AS load FROM readings
+)
+SELECT deviceid, window_start, window_start + INTERVAL 60 SECOND AS window_end, count(*) AS readings,
+  coalesce(sum("I") / nullif(count("I"), 0), 0.0) AS "I", coalesce(sum("U") / nullif(count("U"), 0), 0.0) AS "U",
+  coalesce(sum("Tm") / nullif(count("Tm"), 0), 0.0) AS "Tm", coalesce(sum(load) / nullif(count(load), 0), 0.0) AS load,
+  coalesce(sum("I"), 0.0) AS "I_sum", count("I") AS "I_count", coalesce(sum("U"), 0.0) AS "U_sum", count("U") AS "U_count",
+  coalesce(sum("Tm"), 0.0) AS "Tm_sum", count("Tm") AS "Tm_count", coalesce(sum(load), 0.0) AS load_sum,
+  count(load) AS load_count
+FROM w GROUP BY deviceid, window_start
+"""
+
+MINUTE_LABELS_SQL = VALID_READINGS_CTE + """
+, w AS (
+  SELECT deviceid, make_timestamp(epoch_us(event_time) - epoch_us(event_time) % 60000000) AS window_start FROM readings
+)
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end,
+  'engine-' || strftime(window_start, '%Y%m%d%H%M') || '-' || strftime(window_start + INTERVAL 60 SECOND, '%Y%m%d%H%M')
+    || '.json' AS label,
+  count(*) AS readings, count(DISTINCT deviceid) AS devices
+FROM w GROUP BY window_start
+"""
+
+LATE_READINGS_SQL = VALID_READINGS_CTE + """
+, d AS (
+  SELECT deviceid, CAST(event_time AS DATE) AS event_date,
+         epoch_us(delivered_at) AS dus, epoch_us(event_time) AS eus FROM readings
+)
+SELECT deviceid, event_date, count(*) AS readings,
+  count(*) FILTER (WHERE dus >= eus - eus % 60000000 + 60000000) AS late,
+  count(*) FILTER (WHERE dus < eus) AS early, max((dus - eus) / 1e6) AS max_delay_s
+FROM d GROUP BY deviceid, event_date
+"""
+
+FEED_QUALITY_SQL = VALID_READINGS_CTE + """
+, c AS (
+  SELECT c.msg_id, CAST(c.delivered_at AT TIME ZONE 'UTC' AS DATE) AS day, c.reason,
+    CASE WHEN c.reason IS NULL AND epoch_us(c.delivered_at) >=
+      (CAST(trunc(c.ts_epoch * 1000000) AS BIGINT) - CAST(trunc(c.ts_epoch * 1000000) AS BIGINT) % 60000000 + 60000000)
+    THEN 1 ELSE 0 END AS is_late
+  FROM classified c
+)
+SELECT day, count(*) AS rows, count(DISTINCT msg_id) AS distinct_ids, count(*) - count(DISTINCT msg_id) AS repeats,
+  count(*) FILTER (WHERE reason IS NULL) AS valid,
+  count(*) FILTER (WHERE reason = 'malformed') AS malformed,
+  count(*) FILTER (WHERE reason = 'missing_deviceid') AS missing_deviceid,
+  count(*) FILTER (WHERE reason = 'missing_timestamp') AS missing_timestamp,
+  count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
+  count(*) FILTER (WHERE reason = 'bad_metric') AS bad_metric,
+  sum(is_late) AS late
+FROM c GROUP BY day
+"""
+
+DEVICE_CONTACT_SQL = VALID_READINGS_CTE + """
+SELECT deviceid, min(event_time) AS first_seen, max(event_time) AS last_seen, count(*) AS readings,
+  count(DISTINCT CAST(event_time AS DATE)) AS active_days,
+  (epoch_us(TIMESTAMP '2025-04-11 00:00:00') - epoch_us(max(event_time))) > 86400000000 AS silent
+FROM readings WHERE event_time <= TIMESTAMP '2025-04-11 00:00:00' GROUP BY deviceid
+"""
+
+DAILY_OPERATION_SQL = VALID_READINGS_CTE + """
+SELECT deviceid, CAST(event_time AS DATE) AS day, count(*) AS readings, avg("I") AS "I", avg("U") AS "U",
+  avg("Tm") AS "Tm", avg("U" * "I") AS load
+FROM readings
+WHERE CAST(event_time AS DATE) >= DATE '2025-04-11' - INTERVAL 3 MONTH AND CAST(event_time AS DATE) < DATE '2025-04-11'
+GROUP BY deviceid, CAST(event_time AS DATE)
+"""
+
+OVERHEAT_EPISODES_SQL = VALID_READINGS_CTE + """
+, m AS (
+  SELECT deviceid, (epoch_us(event_time) - epoch_us(event_time) % 60000000) // 60000000 AS minute_idx,
+         coalesce(avg("Tm"), 0.0) AS tm
+  FROM readings GROUP BY 1, 2
+), hot AS (
+  SELECT *, minute_idx - row_number() OVER (PARTITION BY deviceid ORDER BY minute_idx) AS grp FROM m WHERE tm > 110
+)
+SELECT deviceid, make_timestamp(min(minute_idx) * 60000000) AS started_at,
+  make_timestamp((max(minute_idx) + 1) * 60000000) AS ended_at, count(*) AS windows, max(tm) AS peak
+FROM hot GROUP BY deviceid, grp HAVING count(*) >= 6
+"""

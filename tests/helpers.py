@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -10,6 +11,9 @@ import pandas as pd
 def normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if out[c].dtype == object and any(isinstance(v, dt.date) and not isinstance(v, dt.datetime)
+                                          for v in out[c].dropna().head(5)):
+            out[c] = pd.to_datetime(out[c])
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             if getattr(s.dt, "tz", None) is not None:
