@@ -131,10 +131,13 @@ def extract_fields(logs: DataFrame) -> DataFrame:
     raw = typed_text("$.data")
     decoded = F.try_to_binary(raw, F.lit("base64"))
     data = F.when(F.is_valid_utf8(decoded), decoded.cast("string"))
-    return staged.where(F.coalesce(obj, F.lit(False))).select(
-        "insert_id", typed_text("$.level").alias("level"), typed_text("$.msg").alias("msg"),
-        typed_int("$.batch.id").alias("batch_id"), typed_int("$.batch.items[0]").alias("first_item"),
-        data.alias("data"))
+    # One-row generator: the object filter stays above it, so the JSON is parsed once per row.
+    fields = F.inline(F.array(F.struct(
+        F.coalesce(obj, F.lit(False)).alias("_obj"), typed_text("$.level").alias("level"),
+        typed_text("$.msg").alias("msg"), typed_int("$.batch.id").alias("batch_id"),
+        typed_int("$.batch.items[0]").alias("first_item"), data.alias("data"))))
+    return (staged.select("insert_id", fields).where(F.col("_obj"))
+            .select("insert_id", "level", "msg", "batch_id", "first_item", "data"))
 
 
 def _kind(v: Column, path: str) -> Column:

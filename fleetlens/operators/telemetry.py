@@ -19,12 +19,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Decode each message once and attach the typed fields and a reject ``reason``.
 
     ``reason`` is NULL for a valid reading. The payload is parsed a single time into a VARIANT
-    column; every field test reads that value, so the JSON text is scanned once per row.
+    column and every field test reads that value. The decoded fields leave through a one-row
+    ``inline`` generator: filters on them (``reason IS NULL``) then stay above it, instead of
+    being pushed below the parse and re-parsing the JSON once per field test.
     """
-    v = F.col("_v")
     staged = messages.withColumn("_v", parsed(F.col("payload")))
-    fields = reading_fields(F.col("payload"), v)
-    return (staged.select(*messages.columns, *[c.alias(k) for k, c in fields.items()])
+    fields = reading_fields(F.col("payload"), F.col("_v"))
+    decoded = F.inline(F.array(F.struct(*[c.alias(k) for k, c in fields.items()])))
+    return (staged.select(*messages.columns, decoded)
             .withColumn("event_time", F.when(F.col("reason").isNull(), epoch_to_timestamp(F.col("ts_epoch")))))
 
 
