@@ -10,7 +10,7 @@ from fleetlens.operators import telemetry as tm
 from fleetlens.session import work_path
 from fleetlens.sources.archive import read_archive_records, scan_archive, write_archive
 from fleetlens.sources.sinks import append_table, overwrite_partitions, write_messages
-from fleetlens.sources.tables import load
+from fleetlens.sources.tables import load, spread
 
 AS_OF_DATE = "2025-04-11"
 AS_OF = "2025-04-11T00:00:00Z"
@@ -20,7 +20,7 @@ ARCHIVE_SUMMARY_SQL = "SELECT deviceid, count(*) AS count, avg(Tm) AS temp_avr F
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "messages")
+    return spread(load(spark, data_dir, "messages"), spark)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
