@@ -344,3 +344,15 @@ SELECT deviceid, make_timestamp(min(minute_idx) * 60000000) AS started_at,
   make_timestamp((max(minute_idx) + 1) * 60000000) AS ended_at, count(*) AS windows, max(tm) AS peak
 FROM hot GROUP BY deviceid, grp HAVING count(*) >= 6
 """
+
+
+def overheat_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2025-03-15T00:00:00Z") -> DataFrame:
+    """Per device and minute after ``cutoff``: probability of an overheating alert within the next hour.
+
+    The model is trained on the minutes before ``cutoff`` and scored on the held-out minutes.
+    """
+    from fleetlens.operators.forecast import overheat_forecast as forecast
+
+    averages = window_averages(spark, data_dir)
+    scores, _ = forecast(averages, rp.sustained_episodes(averages), cutoff)
+    return scores

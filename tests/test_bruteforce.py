@@ -134,3 +134,13 @@ def test_encryption_round_trip_and_wrong_key(spark, small_dir):
     assert dc.decrypt_documents(stored, other).where(F.col("restored").isNotNull()).count() == 0
     twice = dc.encrypt_documents(docs, key).withColumnRenamed("cipher", "c2").join(stored, "doc_id")
     assert twice.where(F.col("c2") == F.col("cipher")).count() == 0
+
+
+def test_overheat_forecast_beats_chance_on_held_out_minutes(spark, mid_dir):
+    from fleetlens.operators import reports as rp
+    from fleetlens.operators.forecast import overheat_forecast
+    averages = tm.window_averages(spark, mid_dir).cache()
+    scores, auc = overheat_forecast(averages, rp.sustained_episodes(averages), "2025-03-15T00:00:00Z")
+    assert scores.where(F.col("actual") == 1).count() > 0
+    assert auc > 0.8
+    assert scores.where(F.col("window_start") < F.to_timestamp(F.lit("2025-03-15"))).count() == 0
