@@ -26,15 +26,15 @@ def filter_logs(logs: DataFrame, equals: Sequence[tuple[str, str]] = (),
                 contains: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Entries passing every exact equality and every case-insensitive substring test.
 
-    A NULL or missing field fails its test. The tests are plain column predicates, so they
-    are pushed into the Parquet scan where the format allows.
+    A NULL or missing field fails its test (a NULL predicate drops the row). The equality tests
+    are plain column comparisons, so they are pushed into the Parquet scan, nested fields too.
     """
-    cond = F.lit(True)
+    out = logs
     for path, value in equals:
-        cond = cond & F.coalesce(field(path) == F.lit(value), F.lit(False))
+        out = out.where(field(path) == F.lit(value))
     for path, text in contains:
-        cond = cond & F.coalesce(F.lower(field(path)).contains(text.lower()), F.lit(False))
-    return logs.where(cond)
+        out = out.where(F.lower(field(path)).contains(text.lower()))
+    return out
 
 
 def log_id(log_name: Column) -> Column:
