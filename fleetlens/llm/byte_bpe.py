@@ -138,11 +138,9 @@ def encode(text: Column | str, rank_file: str) -> Column:
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         _, encoder = _loaded(rank_file)
         for texts in batches:
-            parts = []
             for part in slices(texts):
                 ids, at = encoder.encode(part)
-                parts.append(pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.astype(np.int32))))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.astype(np.int32)))
 
     return ids_of(text)
 
@@ -156,7 +154,7 @@ def decode(ids: Column | str, rank_file: str) -> Column:
     @F.arrow_udf("binary")
     def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe, _ = _loaded(rank_file)
-        for rows in batches:
+        for rows in (part for batch in batches for part in (batch.slice(i, 500) for i in range(0, len(batch), 500))):
             flat = rows.flatten().to_numpy(zero_copy_only=False)
             counts = np.asarray(pc.fill_null(pc.list_value_length(rows), 0))
             data, lengths = bpe.decode(flat)

@@ -140,8 +140,7 @@ def identify(text: Column, model: ByteConvNet | None) -> Column:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
         for texts in batches:
-            parts = []
-            for part in slices(texts):
+            for part in slices(texts, 1 << 20):
                 rows, counts = windows(part)
                 weight = (rows > 0).sum(axis=1)[:, None]
                 sums = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(model.probabilities(rows) * weight, axis=0)])
@@ -149,10 +148,9 @@ def identify(text: Column, model: ByteConvNet | None) -> Column:
                 mean = sums[ends] - sums[ends - counts]
                 mean /= np.maximum(mean.sum(axis=1, keepdims=True), 1e-9)
                 best = mean.argmax(axis=1)
-                parts.append(pa.StructArray.from_arrays(
+                yield pa.StructArray.from_arrays(
                     [pa.array([model.languages[i] for i in best], pa.string()), pa.array(mean[np.arange(len(best)), best].clip(0, 1))],
-                    fields=list(kind)))
-            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+                    fields=list(kind))
 
     return F.when(text.rlike(r"\p{L}"), predict(F.lower(text))).otherwise(nothing)
 

@@ -34,7 +34,7 @@ def powers(base: int, n: int) -> np.ndarray:
     if known is None or len(known) < n:
         size = max(n, 1 << 16)
         known = np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, base, np.uint64)]), dtype=np.uint64)
-        if size <= 8 << 20:
+        if size <= 2 << 20:
             _POWERS[base] = known
     return known[:n]
 

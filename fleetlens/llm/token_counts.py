@@ -100,8 +100,8 @@ def token_count(text: Column | str, tokenizer_file: str, chunk: int = CHUNK_CHAR
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = library_encoder(tokenizer_file)
         for texts in batches:
-            parts = [count_texts(encoder, part, chunk, overlap) for part in slices(texts)]
-            yield pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64), pa.int64())
+            for part in slices(texts):
+                yield pa.array(count_texts(encoder, part, chunk, overlap), pa.int64())
 
     return count(text)
 

@@ -28,8 +28,12 @@ _BARE = "\r"
 Ragged = tuple[np.ndarray, np.ndarray]
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
-    """Consecutive runs of ``texts`` of about ``max_bytes`` each, one text at least."""
+def slices(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[pa.Array]:
+    """Consecutive runs of ``texts`` of about ``max_bytes`` each, one text at least.
+
+    They keep the memory of a worker small whatever the size of its batches; what Arrow has freed
+    goes back to the system at the end.
+    """
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
     while start < len(texts):
@@ -37,6 +41,7 @@ def slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
         end = max(start + 1, int(np.searchsorted(sizes, before + max_bytes, side="right")))
         yield texts.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -60,7 +65,7 @@ class UnitEncoder:
     """
 
     def __init__(self, encode_units: Callable[[list[str]], list[list[int]]], specials: tuple[str, ...] = (),
-                 max_units: int = 600_000):
+                 max_units: int = 250_000):
         self._encode, self._max, self._known = encode_units, max_units, {}
         self._specials = "|".join(re.escape(s) for s in specials)
 
