@@ -143,7 +143,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     """
     sketches = landed(sketch(docs, id_col, text_col), "sketches")
     copies = landed(sketches.where("n_shingles > 0").groupBy("text_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "copies")
-    alone = sketches.join(copies.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    alone = landed(sketches.join(copies.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "sketches")
     banded = alone.select("doc_id", F.explode("bands").alias("key"))
     # Bands that gather the same texts are one bucket.
     buckets = (banded.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
@@ -152,11 +152,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id", "key"), blocks).cast("int")
     every = F.explode(F.sequence(F.lit(0), blocks - 1))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    facts = alone.select("doc_id", "n_shingles", "sketch")
+    # Only texts that meet others in a bucket are read again, once; Spark sees how few their ids are.
+    wanted = landed(members.select("doc_id").distinct(), "candidate-ids")
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).join(wanted, "doc_id")
+    facts = alone.select("doc_id", "n_shingles", "sketch").join(wanted, "doc_id")
+    candidates = landed(texts.join(facts, "doc_id"), "candidates")
 
     def links(placed: DataFrame) -> DataFrame:
-        return (placed.join(facts, "doc_id").join(texts, "doc_id").groupBy("key", "block")
+        return (placed.join(candidates, "doc_id").groupBy("key", "block")
                 .applyInArrow(_link_block(percent), "a long, b long"))
 
     hubs = members.where("doc_id = hub and n > 1")
