@@ -23,14 +23,22 @@ REASONS = ("malformed", "missing_deviceid", "missing_timestamp", "bad_timestamp"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
+# Follows the payload when it is parsed, to notice text after the first JSON value.
+_LAST = "end of payload"
+
+
 def parsed(payload: Column) -> Column:
-    """VARIANT of the payload, NULL when it is not valid JSON (including duplicate keys)."""
-    return F.try_parse_json(payload)
+    """An array of the payload's value and an end mark; NULL when the payload is not valid JSON.
+
+    Spark's parser stops after the first value, so a payload is parsed as an element of an array:
+    anything after its value then displaces the end mark.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_LAST}"]')))
 
 
 def json_type(v: Column, field: str) -> Column:
     """Type name of one top-level field: NULL when absent, 'VOID' for JSON null, else e.g. STRING."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$[0].{field}", "variant"))
 
 
 def is_number(kind: Column) -> Column:
@@ -38,8 +46,8 @@ def is_number(kind: Column) -> Column:
 
 
 def is_object(payload: Column, v: Column) -> Column:
-    """A payload is an object when it parses and its first non-blank character is '{'."""
-    return v.isNotNull() & F.startswith(
+    """A payload is an object when it is one whole JSON value and its first non-blank character is '{'."""
+    return (F.try_variant_get(v, "$[1]", "string") == _LAST) & F.startswith(
         F.ltrim(payload, F.lit(" \t\r\n")), F.lit("{"))
 
 
@@ -47,8 +55,8 @@ def reading_fields(payload: Column, v: Column) -> dict[str, Column]:
     """Typed fields and the reject reason (NULL for a valid reading) of one payload."""
     dev_kind = json_type(v, "deviceid")
     ts_kind = json_type(v, "timestamp")
-    deviceid = F.try_variant_get(v, "$.deviceid", "string")
-    ts = F.try_variant_get(v, "$.timestamp", "double")
+    deviceid = F.try_variant_get(v, "$[0].deviceid", "string")
+    ts = F.try_variant_get(v, "$[0].timestamp", "double")
     metric_kinds = {m: json_type(v, m) for m in METRICS}
     bad_metric = None
     for m, k in metric_kinds.items():
@@ -63,7 +71,7 @@ def reading_fields(payload: Column, v: Column) -> dict[str, Column]:
     )
     out = {"reason": reason, "deviceid": deviceid, "ts_epoch": ts}
     for m in METRICS:
-        out[m] = F.try_variant_get(v, f"$.{m}", "double")
+        out[m] = F.try_variant_get(v, f"$[0].{m}", "double")
     return out
 
 

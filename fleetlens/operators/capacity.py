@@ -58,15 +58,16 @@ def capacity_from_utilization(samples: DataFrame, target: float = 80, lo: int =
     """Replicas needed per group and window: ceil(sum of per-replica mean utilisation / target).
 
     Utilisation is summed over the replicas that report (not mean times replica count). The
-    per-replica means keep eight decimals and the ceiling is taken on exact decimals.
+    means are exact to 24 decimals and their sum to 15, so a total that is a multiple of the
+    target as a fraction is one here too.
     """
     rows = samples.dropDuplicates().where(
         (F.col("metric") == "cpu_utilization") & F.col("value").isNotNull() & F.col("replica").isNotNull())
     per_replica = rows.groupBy("group_id", window_start(F.col("ts"), size).alias("window_start"), "replica").agg(
-        F.avg("value").alias("m"))
+        (F.sum("value").cast("decimal(18,4)") / F.count(F.lit(1)).cast("decimal(20,0)")).alias("m"))
     g = per_replica.groupBy("group_id", "window_start").agg(
         F.count(F.lit(1)).alias("replicas_reporting"), F.sum("m").alias("_total"))
-    need = ceil_ratio(F.col("_total"), Decimal(str(target)))
+    need = ceil_ratio(F.round("_total", 15), Decimal(str(target)), scale=15)
     return g.select("group_id", "window_start", "replicas_reporting", F.col("_total").cast("double").alias("total"),
                     clamp(need, lo, hi).cast("int").alias("needed"))
 

@@ -16,17 +16,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators.joins import broadcast_if_small
 
 FEATURES = ["Tm", "hot", "run_len", "mean_5m", "hot_5m", "prior_episodes"]
 
 
 def minute_features(averages: DataFrame, episodes: DataFrame, above: float = 110.0, horizon_s: int = 3600,
-                    windows: int = 6, size_s: int = 60) -> DataFrame:
-    """One row per device and minute window with features and the next-hour alert label.
+                    size_s: int = 60) -> DataFrame:
+    """One row per device and minute window with features, labelled by whether an episode starts within the next hour.
 
+    Minutes inside an episode are left out: there is nothing left to foresee.
     All windows are per device over minute rows, so their size is bounded by the time span.
-    Episodes are few; they are joined on the device (broadcast when the count check allows).
     """
     t = F.unix_seconds("window_start")
     w = Window.partitionBy("deviceid").orderBy(t)
@@ -41,19 +40,19 @@ def minute_features(averages: DataFrame, episodes: DataFrame, above: float = 110
     df = df.withColumn("run_len", F.when(F.col("_hot"), rn - F.when(first_hot, 0).otherwise(1)).otherwise(0)
                        .cast("double"))
     last5 = w.rangeBetween(-4 * size_s, 0)
-    fired = episodes.select("deviceid", (F.col("started_at") + F.make_dt_interval(
-        secs=F.lit(windows * size_s))).alias("fired_at"))
-    ends = broadcast_if_small(fired.groupBy("deviceid").agg(F.sort_array(F.collect_list("fired_at")).alias("fires")))
+    ends = episodes.groupBy("deviceid").agg(F.sort_array(F.collect_list(F.struct("started_at", "ended_at"))).alias("episodes"))
     df = df.join(ends, "deviceid", "left")
     end_ts = F.col("window_start") + F.make_dt_interval(secs=F.lit(size_s))
     upto = end_ts + F.make_dt_interval(secs=F.lit(horizon_s))
-    fires = F.coalesce(F.col("fires"), F.array().cast("array<timestamp>"))
-    label = F.exists(fires, lambda f: (f > end_ts) & (f <= upto))
-    prior = F.size(F.filter(fires, lambda f: f <= end_ts))
+    known = F.coalesce(F.col("episodes"), F.array())
+    label = F.exists(known, lambda e: (e["started_at"] >= end_ts) & (e["started_at"] < upto))
+    inside = F.exists(known, lambda e: (e["started_at"] <= F.col("window_start")) & (F.col("window_start") < e["ended_at"]))
+    prior = F.size(F.filter(known, lambda e: e["ended_at"] <= end_ts))
     return df.select(
         "deviceid", "window_start", F.col("Tm").cast("double"), F.col("_hot").cast("double").alias("hot"), "run_len",
         F.avg("Tm").over(last5).alias("mean_5m"), F.avg(F.col("_hot").cast("double")).over(last5).alias("hot_5m"),
-        prior.cast("double").alias("prior_episodes"), F.when(label, 1.0).otherwise(0.0).alias("label"))
+        prior.cast("double").alias("prior_episodes"), F.when(label, 1.0).otherwise(0.0).alias("label"),
+        inside.alias("_inside")).where(~F.col("_inside")).drop("_inside")
 
 
 def overheat_forecast(averages: DataFrame, episodes: DataFrame, cutoff: str, above: float = 110.0

@@ -58,12 +58,12 @@ def default_sinks() -> list[tuple[str, Column]]:
 
 
 def routed_rows(logs: DataFrame, sinks: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
-    """Entries tagged with their sink, log id, UTC date and hour, ready for an hourly export."""
+    """Whole entries tagged with their sink, log id, UTC date and hour, ready for an hourly export."""
     routed = match_sinks(logs, sinks or default_sinks())
     return routed.select(
         "sink", log_id(F.col("log_name")).alias("log_id"),
         F.to_date("ts").alias("date"), F.hour("ts").alias("hour_of_day"),
-        F.date_trunc("hour", "ts").alias("hour"), "insert_id", "ts")
+        F.date_trunc("hour", "ts").alias("hour"), *logs.columns)
 
 
 def log_value_metric(logs: DataFrame, size: str = "60 seconds") -> DataFrame:

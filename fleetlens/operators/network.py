@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.net import cidr_bounds, cidr_low, cidr_prefix, ipv4_to_long, masked
-from fleetlens.operators.joins import broadcast_if_small
 
 
 # ---- subnets --------------------------------------------------------------------------------
@@ -29,7 +28,7 @@ def lookup_subnets(flows: DataFrame, subnets: DataFrame, plens: Sequence[int] |
     lookup is a broadcast hash join against a unique key, so flows are never shuffled and
     never multiplied; the longest matching prefix is the first non-NULL, longest first.
     """
-    keys = broadcast_if_small(subnet_keys(subnets)).cache()
+    keys = subnet_keys(subnets).cache()
     if plens is None:
         plens = sorted({r[0] for r in keys.select("plen").distinct().collect()}, reverse=True)
     out = flows.select("flow_id", "network", ipv4_to_long(F.col("src_ip")).alias("_src"),
@@ -91,7 +90,7 @@ def with_verdicts(flows: DataFrame, rules: DataFrame) -> DataFrame:
     the applicable rules are filtered and ranked inside the row (lowest priority, then deny,
     then name). No flow is shuffled or duplicated. Unmatched: ingress deny, egress allow.
     """
-    sets = broadcast_if_small(rule_sets(rules))
+    sets = rule_sets(rules)
     f = flows.withColumn("_src", ipv4_to_long(F.col("src_ip"))).withColumn("_dst", ipv4_to_long(F.col("dst_ip")))
     j = f.join(sets, ["network", "direction"], "left")
     best = F.array_min(F.filter(F.coalesce(F.col("rules"), F.array()), _applies))
@@ -182,9 +181,9 @@ def network_reachability(spark: SparkSession, flows: DataFrame, rules: DataFrame
             F.lit("0.0.0.0").alias("dst_ip"), F.lit(protocol).alias("protocol"), F.lit(port).alias("port"),
             F.col("from_tags").alias("src_tags"), F.col("tags").alias("dst_tags"), F.lit(0).cast("bigint").alias("bytes"))
         allowed = with_verdicts(probe, rules).where(F.col("action") == "allow").select(
-            "source_ip", "from_ip", F.col("to_network").alias("network"), "tags")
+            "source_ip", F.col("to_network").alias("network"), "tags").distinct()
+        # Each allowed class meets its hosts once; the hosts it came from are in ``reached``.
         step = (allowed.join(hosts, ["network", "tags"])
-                .where(~((F.col("ip") == F.col("from_ip"))))
                 .select("source_ip", F.col("network").alias("target_network"), F.col("ip").alias("target_ip"))
                 .distinct())
         new = step.join(reached, ["source_ip", "target_network", "target_ip"], "left_anti").withColumn(

@@ -176,8 +176,9 @@ def storage_cost(ledger: DataFrame, prices: DataFrame, until: str | None = None,
     from an account's first movement to ``until`` (default its last movement) is generated with
     ``sequence``, and the stored volume is the running sum of writes minus deletes. Charges:
     storage on the stored volume, write on writes, retrieval and egress on restores, replication
-    on writes of geo-redundant data. Prices join as a broadcast of the fixed rate card; amounts
-    are exact decimals. Charges with zero quantity are dropped, and the result is summed per
+    on writes of geo-redundant data. Amounts are exact decimals. Charges that the rate
+    card lacks are free, unless it has no price at all for a tier and redundancy: their cost is then null.
+    An account that deletes more than it wrote shows negative storage. Charges with zero quantity are dropped, and the result is summed per
     ``period`` ('day' or 'month'): storage quantities are then GB-days.
     """
     dec = "decimal(18,3)"
@@ -195,13 +196,15 @@ def storage_cost(ledger: DataFrame, prices: DataFrame, until: str | None = None,
         *[F.coalesce(F.col(c), F.lit(0).cast(dec)).alias(c) for c in ("written_gb", "deleted_gb", "restored_gb")])
     stored = filled.withColumn("stored_gb", F.sum(F.col("written_gb") - F.col("deleted_gb")).over(w))
     usage = stored.select(*keys, "day", F.explode(F.array(
-        F.struct(F.lit("storage").alias("charge"), F.greatest(F.col("stored_gb"), F.lit(0).cast(dec)).alias("gb")),
+        F.struct(F.lit("storage").alias("charge"), F.col("stored_gb").alias("gb")),
         F.struct(F.lit("write").alias("charge"), F.col("written_gb").alias("gb")),
         F.struct(F.lit("retrieval").alias("charge"), F.col("restored_gb").alias("gb")),
         F.struct(F.lit("egress").alias("charge"), F.col("restored_gb").alias("gb")),
         F.struct(F.lit("replication").alias("charge"), F.col("written_gb").alias("gb")))).alias("u"))
     usage = usage.select(*keys, "day", "u.charge", "u.gb").where(F.col("gb") != 0)
-    priced = usage.join(F.broadcast(prices), ["tier", "redundancy", "charge"], "inner")
+    known = prices.select("tier", "redundancy").distinct().withColumn("_known", F.lit(True))
+    priced = (usage.join(prices, ["tier", "redundancy", "charge"], "left").join(known, ["tier", "redundancy"], "left")
+              .where(F.col("unit_price").isNotNull() | F.col("_known").isNull()))
     start = F.col("day") if period == "day" else F.trunc("day", "month")
     return priced.groupBy(*keys, start.alias("period_start"), "charge", "unit_price").agg(
         F.sum("gb").alias("quantity"), F.sum(F.col("gb") * F.col("unit_price")).cast("decimal(24,6)").alias("cost"))

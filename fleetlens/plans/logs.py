@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import logs as lg
+from fleetlens.schemas import schema_of
 from fleetlens.session import work_path
 from fleetlens.sources.tables import load, stream_path
 
@@ -15,8 +16,9 @@ from fleetlens.sources.tables import load, stream_path
 DEFAULT_EQUALS = (("resource.type", "gce_instance"),
                   ("log_name", "projects/iot-prod-7731/logs/cloudaudit.googleapis.com%2Factivity"))
 
-ROUTED_SCHEMA = ("sink STRING, log_id STRING, date DATE, hour_of_day INT, hour TIMESTAMP, "
-                 "insert_id STRING, ts TIMESTAMP")
+ROUTED_SCHEMA = "sink STRING, log_id STRING, date DATE, hour_of_day INT, hour TIMESTAMP, " + schema_of("log_entries")
+# JSON text has milliseconds unless told otherwise.
+EXPORT_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,11 +36,20 @@ def filter_logs(spark: SparkSession, data_dir: str, equals: Sequence[tuple[str,
 def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export entries to each matching sink as JSON, by sink, log id, date and hour; read back."""
     path = work_path(spark, "log-export")
-    rows = lg.routed_rows(_logs(spark, data_dir))
-    (rows.repartition("sink", "log_id", "date", "hour_of_day")
-     .write.mode("append").partitionBy("sink", "log_id", "date", "hour_of_day").json(path))
-    back = spark.read.schema(ROUTED_SCHEMA).json(path)
-    return back.select("sink", "log_id", "hour", "insert_id", "ts")
+    export_logs(_logs(spark, data_dir), path)
+    return read_exported_logs(spark, path).select("sink", "log_id", "hour", "insert_id", "ts")
+
+
+def export_logs(logs: DataFrame, path: str, writers_per_hour: int = 4) -> None:
+    """Write whole entries as JSON lines; a busy hour of one log is shared by several tasks."""
+    layout = ("sink", "log_id", "date", "hour_of_day")
+    (lg.routed_rows(logs).repartition(*layout, F.pmod(F.xxhash64("insert_id"), F.lit(writers_per_hour)))
+     .write.mode("append").partitionBy(*layout).options(**EXPORT_OPTIONS).json(path))
+
+
+def read_exported_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Exported entries with the sink, log id, date and hour of their folder."""
+    return spark.read.schema(ROUTED_SCHEMA).options(**EXPORT_OPTIONS).json(path)
 
 
 def log_value_metric(spark: SparkSession, data_dir: str) -> DataFrame:

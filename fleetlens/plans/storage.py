@@ -75,8 +75,29 @@ def encrypt_documents(spark: SparkSession, data_dir: str, key: bytes | None = No
     path = work_path(spark, "documents-encrypted")
     dc.encrypt_documents(docs, key).write.mode("append").parquet(path)
     restored = dc.decrypt_documents(spark.read.parquet(path), key)
-    return restored.join(docs.select("doc_id", "text"), "doc_id", "inner").select(
-        "doc_id", "restored", F.col("restored").eqNullSafe(F.col("text")).alias("same"))
+    digest = docs.select("doc_id", F.sha2("text", 256).alias("digest"))  # the texts themselves stay where they are
+    return restored.join(digest, "doc_id").select(
+        F.col("doc_id").cast("string"), "restored", F.sha2("restored", 256).eqNullSafe(F.col("digest")).alias("same"))
+
+
+def daily_movements(ledger: DataFrame) -> DataFrame:
+    """Ledger entries as written, deleted and restored volume; an entry that is repeated counts once."""
+    gb = F.col("gb").cast("decimal(18,3)")
+    moved = {"written_gb": "write", "deleted_gb": "delete", "restored_gb": "restore"}
+    return ledger.dropDuplicates(["entry_id"]).select(
+        "account", F.to_date("posted_at").alias("day"), "tier", "redundancy",
+        *[F.when(F.col("movement") == kind, gb).otherwise(0).cast("decimal(18,3)").alias(name) for name, kind in moved.items()])
+
+
+def storage_cost(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
+    """Cost statement of the storage ledger per account, tier, redundancy and charge."""
+    prices = load(spark, data_dir, "storage_prices").select("tier", "redundancy", "charge", F.col("price").cast("decimal(18,6)").alias("unit_price"))
+    return st.storage_cost(daily_movements(load(spark, data_dir, "storage_ledger")), prices, period=period)
+
+
+def export_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily billing rows of the storage ledger, landed as a table and as CSV."""
+    return export_billing_into(spark, storage_cost(spark, data_dir, period="day"), work_path(spark, "billing"))
 
 
 def export_billing_into(spark: SparkSession, costs: DataFrame, root: str) -> DataFrame:
@@ -91,7 +112,7 @@ def export_billing_into(spark: SparkSession, costs: DataFrame, root: str) -> Dat
         F.sum("cost").cast("decimal(24,6)").alias("cost"))
     daily = daily.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
     append_table(daily, f"{root}/table", ("usage_month",))
-    table = spark.read.parquet(f"{root}/table")
+    table = spark.read.schema(daily.schema).parquet(f"{root}/table")
     table.drop("usage_month").write.mode("overwrite").option("header", True).csv(f"{root}/csv")
     return table.select("account", "usage_date", "charge", "cost", "usage_month")
 

@@ -17,8 +17,11 @@ def read_messages(spark: SparkSession, data_dir: str, max_per_trigger: int | Non
                              max_per_trigger).select("msg_id", "device_attr", "delivered_at", "payload")
 
 
-def telemetry_ingest(spark: SparkSession, data_dir: str, lateness: str = "0 seconds") -> DataFrame:
-    """Run the whole streaming ingest (raw, quarantine, averages, archive); return the raw table."""
+def telemetry_ingest(spark: SparkSession, data_dir: str, lateness: str = "1 day") -> DataFrame:
+    """Run the whole streaming ingest (raw, quarantine, averages, archive); return the raw table.
+
+    Readings count towards their minute up to ``lateness`` after newer ones have arrived.
+    """
     root = work_path(spark, "ingest")
     paths = stl.ingest(spark, stream_path(data_dir, "messages"), root, lateness=lateness)
     return spark.read.parquet(paths["raw"]).select("timestamp", "deviceid", "I", "U", "Tm", "event_date")
@@ -27,7 +30,7 @@ def telemetry_ingest(spark: SparkSession, data_dir: str, lateness: str = "0 seco
 def stream_window_averages(spark: SparkSession, data_dir: str, lateness: str = "0 seconds") -> DataFrame:
     """Minute averages of the live feed, each closed window emitted once; returns the table."""
     root = work_path(spark, "ingest")
-    paths = stl.ingest(spark, stream_path(data_dir, "messages"), root, lateness=lateness)
+    paths = stl.ingest(spark, stream_path(data_dir, "messages"), root, lateness=lateness, branches=("averages",))
     return spark.read.parquet(paths["averages"]).select(*stl.AVERAGE_COLUMNS)
 
 

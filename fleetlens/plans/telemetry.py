@@ -10,7 +10,7 @@ from fleetlens.operators import telemetry as tm
 from fleetlens.session import work_path
 from fleetlens.sources.archive import read_archive_records, scan_archive, write_archive
 from fleetlens.sources.sinks import append_table, overwrite_partitions, write_messages
-from fleetlens.sources.tables import load, spread
+from fleetlens.sources.tables import load
 
 AS_OF_DATE = "2025-04-11"
 AS_OF = "2025-04-11T00:00:00Z"
@@ -20,7 +20,7 @@ ARCHIVE_SUMMARY_SQL = "SELECT deviceid, count(*) AS count, avg(Tm) AS temp_avr F
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "messages"), spark)
+    return load(spark, data_dir, "messages")
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def reject_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "quarantine")
     rejects = tm.reject_messages(_messages(spark, data_dir))
     append_table(rejects.withColumn("event_date", F.to_date("delivered_at")), path, ("event_date",))
-    return spark.read.parquet(path).select("msg_id", "delivered_at", "payload", "reason")
+    return spark.read.schema(rejects.schema).parquet(path).select("msg_id", "delivered_at", "payload", "reason")
 
 
 def window_averages(spark: SparkSession, data_dir: str, size: str = "60 seconds") -> DataFrame:
@@ -127,7 +127,7 @@ def refresh_report_into(spark: SparkSession, data_dir: str, table: str, as_of: s
     """Rebuild one report date of the report table at ``table``; other dates are untouched."""
     rows = compare_periods(spark, data_dir, as_of, offset_days).withColumn("report_date", F.to_date(F.lit(as_of)))
     overwrite_partitions(rows, table, ("report_date",))
-    out = spark.read.parquet(table).where(F.col("report_date") == F.to_date(F.lit(as_of)))
+    out = spark.read.schema(rows.schema).parquet(table).where(F.col("report_date") == F.to_date(F.lit(as_of)))
     return out.select("report_date", "deviceid", "day", "metric", "value", "earlier_value", "diff", "ratio")
 
 
@@ -139,8 +139,9 @@ def refresh_report(spark: SparkSession, data_dir: str, as_of: str = AS_OF_DATE,
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings encoded as UTF-8 JSON messages keyed by device, written to a message sink."""
     path = work_path(spark, "outbox")
-    write_messages(tm.publish_readings(readings(spark, data_dir)), path)
-    return spark.read.parquet(path).select("key", "value")
+    messages = tm.publish_readings(readings(spark, data_dir))
+    write_messages(messages, path)
+    return spark.read.schema(messages.schema).parquet(path).select("key", "value")
 
 
 def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,10 @@ TABLE_DDL: dict[str, str] = {
     "vpc_subnets": "network STRING, subnet STRING, region STRING, ip_range STRING, peer_networks ARRAY<STRING>",
     "metric_samples": "group_id STRING, replica STRING, ts TIMESTAMP, metric STRING, value DECIMAL(18,4)",
     "health_probes": "target STRING, backend STRING, ts TIMESTAMP, status INT, latency_s DOUBLE",
+    "storage_ledger": (
+        "entry_id BIGINT, posted_at TIMESTAMP, account STRING, tier STRING, redundancy STRING, "
+        "movement STRING, gb BIGINT"),
+    "storage_prices": "tier STRING, redundancy STRING, charge STRING, price DECIMAL(10,6)",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "lineitem": (
         "l_orderkey BIGINT, l_partkey BIGINT, l_suppkey BIGINT, l_linenumber INT, l_quantity DOUBLE, "

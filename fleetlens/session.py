@@ -46,9 +46,8 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and landed tables.
 
-    It is the folder named by ``spark.checkpoint.dir`` (or set on the context). When none is
-    configured, a folder under the session's warehouse location - the cluster's shared table
-    store - is used and set as the checkpoint folder, so ``checkpoint()`` works as well.
+    It is the folder named by ``spark.checkpoint.dir`` or set on the context; there is no
+    default, since a machine's own folder would not be shared.
     """
     base = None
     try:
@@ -58,12 +57,8 @@ def shared_root(spark: SparkSession) -> str:
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("No shared folder configured: set spark.checkpoint.dir to a location every "
-                               "executor can reach before running jobs that write tables.")
-        base = f"{warehouse.rstrip('/')}/_fleetlens_work"
-        spark.sparkContext.setCheckpointDir(base)
+        raise RuntimeError("No shared folder configured: set spark.checkpoint.dir to a location every "
+                           "executor can reach before running jobs that write tables.")
     return base.rstrip("/")
 
 

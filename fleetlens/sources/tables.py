@@ -29,16 +29,3 @@ def stream_path(data_dir: str, name: str) -> str:
     part files that keeps growing.
     """
     return f"{table_path(data_dir, name)}*"
-
-
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    CPU-heavy per-row work (JSON decoding) should use every core. A large table already
-    yields many splits and is returned unchanged, so this costs a shuffle only for inputs
-    small enough that the shuffle is cheap.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -136,11 +136,14 @@ def test_encryption_round_trip_and_wrong_key(spark, small_dir):
     assert twice.where(F.col("c2") == F.col("cipher")).count() == 0
 
 
-def test_overheat_forecast_beats_chance_on_held_out_minutes(spark, mid_dir):
+def test_forecast_learns_from_minutes_before_an_episode(spark):
+    """Made-up device: ten normal minutes, eight hot ones, three normal ones."""
     from fleetlens.operators import reports as rp
-    from fleetlens.operators.forecast import overheat_forecast
-    averages = tm.window_averages(spark, mid_dir).cache()
-    scores, auc = overheat_forecast(averages, rp.sustained_episodes(averages), "2025-03-15T00:00:00Z")
-    assert scores.where(F.col("actual") == 1).count() > 0
-    assert auc > 0.8
-    assert scores.where(F.col("window_start") < F.to_timestamp(F.lit("2025-03-15"))).count() == 0
+    from fleetlens.operators.forecast import minute_features
+
+    rows = [("d", 1735689600 + 60 * i, 120.0 if 10 <= i < 18 else 80.0) for i in range(21)]
+    averages = spark.createDataFrame(rows, "deviceid string, t long, Tm double").select(
+        "deviceid", F.timestamp_seconds("t").alias("window_start"), "Tm")
+    found = minute_features(averages, rp.sustained_episodes(averages)).orderBy("window_start").collect()
+    assert [r.label for r in found] == [1.0] * 10 + [0.0] * 3
+    assert [r.prior_episodes for r in found] == [0.0] * 10 + [1.0] * 3
