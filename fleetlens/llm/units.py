@@ -60,13 +60,13 @@ class UnitEncoder:
     """Token ids of texts, from an encoder of single units.
 
     ``encode_units`` maps strings to lists of ids. Texts that hold one of ``specials`` are handed
-    to it whole, since such strings may be tokens of their own. The memory of units is emptied
-    once it holds ``max_units``; that changes the time taken, never a result.
+    to it whole, since such strings may be tokens of their own. About ``max_units`` units are
+    remembered; those not seen for longest are forgotten, which changes the time taken, never a result.
     """
 
     def __init__(self, encode_units: Callable[[list[str]], list[list[int]]], specials: tuple[str, ...] = (),
                  max_units: int = 250_000):
-        self._encode, self._max, self._known = encode_units, max_units, {}
+        self._encode, self._max, self._known, self._older = encode_units, max_units, {}, {}
         self._specials = "|".join(re.escape(s) for s in specials)
 
     def _pieces(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -93,12 +93,12 @@ class UnitEncoder:
 
     def _blobs(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
-        known = self._known
+        if len(self._known) > self._max // 2:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        known.update((p, older[p]) for p in pieces if p in older and p not in known)
         missing = [p for p in pieces if p not in known]
         if missing:
-            if len(known) + len(missing) > self._max:
-                known.clear()
-                missing = pieces
             units = [p[1:] if p[:1] == _BARE else p if p[:1] == "\n" else " " + p for p in missing]
             for p, ids in zip(missing, self._encode(units)):
                 known[p] = np.asarray(ids, "<u4").tobytes()
