@@ -12,11 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
-from fleetlens.llm.shingles import mix, sequence_key, shingles, word_hashes
+from fleetlens.llm.shingles import sequence_key, shingles, word_hashes
 from fleetlens.llm.tables import landed, read_table
 from fleetlens.llm.units import slices
 
@@ -28,7 +28,6 @@ BLOCK = 256
 _RNG = np.random.default_rng(7_301)
 _MULTIPLY = _RNG.integers(1, 2 ** 64, REGISTERS, np.uint64, endpoint=False) | np.uint64(1)
 _FLIP = _RNG.integers(1, 2 ** 64, REGISTERS, np.uint64, endpoint=False)
-_BAND = _RNG.integers(1, 2 ** 64, (BANDS, ROWS), np.uint64, endpoint=False) | np.uint64(1)
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
@@ -43,41 +42,40 @@ def registers(hashes: np.ndarray) -> np.ndarray:
 def similarity(above: np.ndarray, below: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
     """The most likely Jaccard similarity of pairs of sets, from how many registers are larger and smaller."""
     a, b = size_a / (size_a + size_b), size_b / (size_a + size_b)
-    best, found = np.full(len(a), -np.inf), np.zeros(len(a))
-    for part in np.linspace(0, 1, 41):
-        j = part * np.minimum(a / b, b / a)
-        up, down = (-np.log1p(-x * (SPACING - 1) / SPACING) / np.log(SPACING) for x in (a - b * j, b - a * j))
-        up, down = np.maximum(up, 1e-9), np.maximum(down, 1e-9)
-        value = above * np.log(up) + below * np.log(down) + (REGISTERS - above - below) * np.log(np.maximum(1 - up - down, 1e-9))
-        found, best = np.where(value > best, j, found), np.maximum(value, best)
-    return found
+    j = np.linspace(0, 1, 41)[:, None] * np.minimum(a / b, b / a)
+    up, down = (np.maximum(-np.log1p(-x * (SPACING - 1) / SPACING) / np.log(SPACING), 1e-9) for x in (a - b * j, b - a * j))
+    fit = above * np.log(up) + below * np.log(down) + (REGISTERS - above - below) * np.log(np.maximum(1 - up - down, 1e-9))
+    return j[fit.argmax(axis=0), np.arange(len(a))]
+
+
+def band_keys(sketch: Column) -> Column:
+    """One key per band of a sketch; sketches that agree on a band share its key."""
+    width = ROWS * np.dtype(np.uint16).itemsize
+    return F.array(*[F.xxhash64(F.lit(i), F.substring(sketch, i * width + 1, width)) for i in range(BANDS)])
 
 
 def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document ``doc_id``, ``n_shingles``, ``text_key``, ``sketch`` and ``bands``; the last three are null without words."""
-    schema = "doc_id long, n_shingles long, text_key binary, sketch binary, bands array<long>"
+    """Per document ``doc_id``, ``n_shingles``, ``text_key`` and ``sketch``; the last two are null without words."""
+    schema = "doc_id long, n_shingles long, text_key binary, sketch binary"
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
             for texts in slices(batch.column(1), 1 << 20):
                 words, counts = word_hashes(texts)
-                sizes, keys, sketches, bands = [], [], [], []
+                sizes, keys, sketches = [], [], []
                 for own in np.split(words, np.cumsum(counts)[:-1]):
                     found = shingles(own)
                     sizes.append(len(found))
                     if not len(found):
-                        keys.append(None), sketches.append(None), bands.append(None)
+                        keys.append(None), sketches.append(None)
                         continue
-                    regs = registers(found)
                     keys.append(sequence_key(own))
-                    sketches.append(regs.tobytes())
-                    places = (regs.reshape(BANDS, ROWS) * _BAND).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-                    bands.append(mix(places).view(np.int64))
+                    sketches.append(registers(found).tobytes())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                     pa.array(sketches, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                    names=["doc_id", "n_shingles", "text_key", "sketch", "bands"])
+                     pa.array(sketches, pa.binary())],
+                    names=["doc_id", "n_shingles", "text_key", "sketch"])
                 first += len(texts)
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(rows, schema)
@@ -108,17 +106,22 @@ def _link_block(percent: int):
                 up[i] = i = up[up[i]]
             return i
 
-        pairs = []
+        near = [np.zeros((4, 0), np.int64)]
         for i in range(len(ids) - 1):
             above, below = (regs[i] > regs[i + 1:]).sum(axis=1), (regs[i] < regs[i + 1:]).sum(axis=1)
-            near = np.flatnonzero((group[i + 1:] != group[i]) & (REGISTERS - above - below >= REGISTERS // 3))
-            if len(near):
-                estimate = similarity(above[near], below[near], np.full(len(near), sizes[i]), sizes[i + 1:][near])
-                pairs += [(e, i, i + 1 + j) for e, j in zip(estimate.tolist(), near.tolist()) if e >= percent / 100 - 0.25]
+            low, high = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
+            j = np.flatnonzero((group[i + 1:] != group[i]) & (REGISTERS - above - below >= REGISTERS // 3) & (100 * low >= percent * high))
+            if len(j):
+                near.append(np.stack([np.full(len(j), i), j + i + 1, above[j], below[j]]))
+        near, pairs = np.concatenate(near, axis=1), []
+        for k in range(0, near.shape[1], 4096):
+            i, j, above, below = near[:, k:k + 4096]
+            estimate = similarity(above, below, sizes[i], sizes[j])
+            pairs += [p for p in zip(estimate.tolist(), i.tolist(), j.tolist()) if p[0] >= percent / 100 - 0.25]
         links = []
         for _, i, j in sorted(pairs, key=lambda p: -p[0]):
             a, b = top(group[i]), top(group[j])
-            if a == b or 100 * min(sizes[i], sizes[j]) < percent * max(sizes[i], sizes[j]):
+            if a == b:
                 continue
             both = len(np.intersect1d(of(i), of(j), assume_unique=True))
             if 100 * both >= percent * (sizes[i] + sizes[j] - both):
@@ -144,7 +147,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     sketches = landed(sketch(docs, id_col, text_col), "sketches")
     copies = landed(sketches.where("n_shingles > 0").groupBy("text_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "copies")
     alone = landed(sketches.join(copies.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "sketches")
-    banded = alone.select("doc_id", F.explode("bands").alias("key"))
+    banded = alone.select("doc_id", F.explode(band_keys(F.col("sketch"))).alias("key"))
     # Bands that gather the same texts are one bucket.
     buckets = (banded.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
                .where("n > 1").groupBy("n", "hub", "members").agg(F.min("key").alias("key")))
