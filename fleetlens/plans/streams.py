@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import work_path
 from fleetlens.sources.tables import stream_path
-from fleetlens.streaming import health as sh
 from fleetlens.streaming import telemetry as stl
 
 
@@ -32,10 +31,3 @@ def stream_window_averages(spark: SparkSession, data_dir: str, lateness: str = "
     root = work_path(spark, "ingest")
     paths = stl.ingest(spark, stream_path(data_dir, "messages"), root, lateness=lateness, branches=("averages",))
     return spark.read.parquet(paths["averages"]).select(*stl.AVERAGE_COLUMNS)
-
-
-def stream_health_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Health state changes computed on the probe log read as a stream."""
-    root = work_path(spark, "health")
-    return sh.health_transitions(spark, stream_path(data_dir, "health_probes"), f"{root}/transitions",
-                                 f"{root}/checkpoint").select("target", "ts", "state", "previous")

@@ -97,13 +97,19 @@ def test_overheat_alerts_once_per_episode(spark):
 
 
 def test_health_stream_equals_batch(spark, mid_dir):
+    """Every third probe arrives up to eight minutes late, in a later file than newer ones."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     probes = load(spark, mid_dir, "health_probes")
-    parts = stage(probes, "ts", os.path.join(root, "staged"))
+    newest = probes.agg(F.max("ts")).first()[0]
+    # A made-up probe of another target, far later, lets the last real ones be processed.
+    last = probes.limit(1).withColumns({"target": F.lit("made-up"), "ts": F.lit(newest) + F.expr("interval 1 day")})
+    delay = F.when(F.pmod(F.xxhash64("target", "ts"), F.lit(3)) == 0, F.pmod(F.xxhash64("ts"), F.lit(480))).otherwise(0)
+    arriving = probes.unionByName(last).withColumn("_arrival", F.unix_seconds("ts") + delay)
+    parts = stage(arriving, "_arrival", os.path.join(root, "staged"), parts=8)
     feed = os.path.join(root, "feed")
     for i, p in enumerate(parts):
         copy_into(spark, p, schema_of("health_probes"), feed, i)
-        if i in (1, len(parts) - 1):
+        if i >= 2:
             out = sh.health_transitions(spark, f"{feed}/*", f"{root}/sink", f"{root}/chk")
     rows_equal(out.select("target", "ts", "state", "previous").toPandas(),
                hl.health_transitions(probes).toPandas())
