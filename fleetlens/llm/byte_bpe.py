@@ -1,4 +1,7 @@
-"""Byte-level BPE from a rank file: encoding by a queue over merge ranks, and decoding."""
+"""Byte-level BPE from a rank file: encoding by a queue over merge ranks, and decoding.
+
+Short words are merged together, all that wait for the same rank in one step.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +24,9 @@ from fleetlens.llm.units import UnitEncoder, gather, slices
 # The split pattern that belongs to the rank files.
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
+# Matches of up to so many bytes are merged together, longer ones each by itself.
+SHORT = 64
+
 
 class RankQueue:
     """Positions to merge, lowest rank first and leftmost first within a rank.
@@ -47,6 +53,30 @@ class RankQueue:
         else:
             heappush(bucket, position)
 
+    def push_all(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Many entries at once, to be taken out by ``pop_bucket``."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order].tolist()
+        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        for rank, a, b in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ranks)]):
+            if rank not in self._buckets:
+                self.push(rank, positions[a])
+                a += 1
+            self._buckets[rank] += positions[a:b]
+
+    def pop_bucket(self) -> tuple[int, np.ndarray] | None:
+        """The lowest rank and all positions that wait for it, in order."""
+        if not self._summary:
+            return None
+        word = (self._summary & -self._summary).bit_length() - 1
+        bits = self._words[word]
+        low = bits & -bits
+        rank = (word << self._SHIFT) | (low.bit_length() - 1)
+        self._words[word] = bits ^ low
+        if bits == low:
+            self._summary ^= 1 << word
+        return rank, np.sort(np.array(self._buckets.pop(rank)))
+
     def pop(self) -> tuple[int, int] | None:
         if not self._summary:
             return None
@@ -75,6 +105,11 @@ class ByteBpe:
         self._lengths[[i for i, _ in by_id]] = [len(t) for _, t in by_id]
         self._bytes = np.frombuffer(b"".join(t for _, t in by_id), np.uint8)
         self._starts = np.cumsum(self._lengths) - self._lengths
+        self._byte_ids = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        # Two tokens that together are a token, as one number, and the rank of their merge.
+        pairs = sorted((ranks[t[:k]] << 32 | ranks[t[k:]], i) for t, i in ranks.items() for k in range(1, len(t))
+                       if t[:k] in ranks and t[k:] in ranks)
+        self._pairs, self._pair_ranks = np.array([*pairs, (2 ** 62, -1)], np.int64).T.copy()
 
     @classmethod
     def from_file(cls, path: str) -> ByteBpe:
@@ -115,9 +150,55 @@ class ByteBpe:
             i = end[i]
         return ids
 
+    def merge_many(self, words: list[bytes]) -> list[list[int]]:
+        """Ids of many short matches, merged together.
+
+        The lowest rank of all is the next one of every word that waits for it, so each step merges
+        the leftmost such pair of all these words at once.
+        """
+        if not words:
+            return []
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        ends, n = np.cumsum(sizes), int(sizes.sum())
+        word_of = np.repeat(np.arange(len(words)), sizes)
+        # Place n stands for what is outside a word; no pair has it.
+        ids = np.append(self._byte_ids[np.frombuffer(b"".join(words), np.uint8)], -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1] = before[ends - sizes] = n
+        current, changed, queue = np.full(n + 1, -1), np.arange(n), self._queue
+        while True:
+            pairs = ids[changed] << 32 | ids[after[changed]]
+            at = np.searchsorted(self._pairs, pairs)
+            ranks = np.where(self._pairs[at] == pairs, self._pair_ranks[at], -1)
+            current[changed] = ranks
+            found = ranks >= 0
+            queue.push_all(ranks[found], changed[found])
+            if (item := queue.pop_bucket()) is None:
+                break
+            rank, waiting = item
+            waiting = waiting[current[waiting] == rank]  # the others have changed since
+            leftmost = np.diff(word_of[waiting], prepend=-1) != 0
+            if not leftmost.all():
+                later = waiting[~leftmost]
+                queue.push_all(np.full(len(later), rank), later)
+                waiting = waiting[leftmost]
+            middle = after[waiting]
+            last = after[middle]
+            ids[waiting], ids[middle], current[middle] = rank, -1, -1
+            after[waiting], before[last] = last, waiting
+            left = before[waiting]
+            changed = np.concatenate([left[left < n], waiting])
+        kept = np.flatnonzero(ids[:n] >= 0)
+        flat, stops = ids[kept].tolist(), np.searchsorted(kept, ends).tolist()
+        return [flat[a:b] for a, b in zip([0, *stops], stops)]
+
     def encode_units(self, units: list[str]) -> list[list[int]]:
-        merge, split = self.merge, SPLIT.findall
-        return [[i for word in split(unit) for i in merge(word.encode())] for unit in units]
+        parts = [SPLIT.findall(unit) for unit in units]
+        words = {word: word.encode() for found in parts for word in found}
+        short = [word for word, data in words.items() if len(data) <= SHORT and data not in self.ranks]
+        ids = dict(zip(short, self.merge_many([words[word] for word in short])))
+        ids.update((word, self.merge(data)) for word, data in words.items() if word not in ids)
+        return [[i for word in found for i in ids[word]] for found in parts]
 
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids in a row, and the number of bytes of each id."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,21 @@ def test_rank_queue_gives_lowest_rank_then_leftmost():
         queue.push(rank, position)
     assert [queue.pop() for _ in items] == sorted(items)
     assert queue.pop() is None
+    queue.push_all(*np.array(items).T)
+    assert [(rank, at.tolist()) for rank, at in (queue.pop_bucket() for _ in range(4))] == [(0, [7]), (5, [2, 4, 9]), (256, [0]), (69_999, [1])]
+    assert queue.pop_bucket() is None
+
+
+def test_words_merged_together_equal_the_library():
+    bpe = byte_bpe.ByteBpe.from_file(RANKS)
+    library = tiktoken.Encoding("own", pat_str=r"(?s).+", mergeable_ranks=bpe.ranks, special_tokens={})
+    rng = random.Random(5)
+    made = ["a" * n for n in range(1, 64)] + ["".join(rng.choice("aab é漢") for _ in range(rng.randint(1, 60))) for _ in range(500)]
+    made = [w for w in made if w.encode() not in bpe.ranks]
+    assert bpe.merge_many([w.encode() for w in made]) == [library.encode_ordinary(w) for w in made]
+    assert bpe.merge(b"ab" * 20_000) == library.encode_ordinary("ab" * 20_000)
+    small = byte_bpe.ByteBpe({b"a": 5, b"b": 4, b"ab": 3, b"aba": 0, b"ba": 300})  # a later merge may have a lower rank
+    assert small.merge_many([b"ababa", b"bab"]) == [small.merge(b"ababa"), small.merge(b"bab")] == [[0, 300], [4, 3]]
 
 
 def test_segment_gives_every_token_without_decoding():
