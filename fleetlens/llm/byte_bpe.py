@@ -57,8 +57,10 @@ class RankQueue:
         """Many entries at once, to be taken out by ``pop_bucket``."""
         order = np.argsort(ranks, kind="stable")
         ranks, positions = ranks[order], positions[order].tolist()
-        starts = np.flatnonzero(np.diff(ranks, prepend=-1))
-        for rank, a, b in zip(ranks[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(ranks)]):
+        if not positions:
+            return
+        starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
+        for rank, a, b in zip(ranks[starts].tolist(), starts, [*starts[1:], len(positions)]):
             if rank not in self._buckets:
                 self.push(rank, positions[a])
                 a += 1
@@ -177,11 +179,11 @@ class ByteBpe:
                 break
             rank, waiting = item
             waiting = waiting[current[waiting] == rank]  # the others have changed since
-            leftmost = np.diff(word_of[waiting], prepend=-1) != 0
-            if not leftmost.all():
-                later = waiting[~leftmost]
-                queue.push_all(np.full(len(later), rank), later)
-                waiting = waiting[leftmost]
+            owners = word_of[waiting]
+            again = np.flatnonzero(owners[1:] == owners[:-1]) + 1
+            if len(again):
+                queue.push_all(np.full(len(again), rank), waiting[again])
+                waiting = np.delete(waiting, again)
             middle = after[waiting]
             last = after[middle]
             ids[waiting], ids[middle], current[middle] = rank, -1, -1

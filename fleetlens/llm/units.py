@@ -9,6 +9,7 @@ a text costs a hash lookup per word instead of a run of the tokenizer.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -101,7 +102,7 @@ class UnitEncoder:
         if missing:
             units = [p[1:] if p[:1] == _BARE else p if p[:1] == "\n" else " " + p for p in missing]
             for p, ids in zip(missing, self._encode(units)):
-                known[p] = np.asarray(ids, "<u4").tobytes()
+                known[p] = struct.pack(f"<{len(ids)}I", *ids)
         return [known[p] for p in pieces]
 
     def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
