@@ -15,6 +15,7 @@ from fleetlens.schemas import schema_of
 from fleetlens.sources.tables import load
 from fleetlens.streaming import health as sh
 from fleetlens.streaming import telemetry as stl
+from fleetlens.streaming.runner import run_until_caught_up
 from tests.helpers import rows_equal
 
 
@@ -47,6 +48,20 @@ def test_landing_resumes_without_loss_or_duplicates(spark, small_dir):
     rows_equal(landed.select(*msgs.columns).toPandas(), msgs.toPandas())
 
 
+def test_redeliveries_are_dropped_across_batches(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    msgs = load(spark, small_dir, "messages")
+    again = msgs.limit(50).withColumn("delivered_at", F.col("delivered_at") + F.expr("INTERVAL 2 HOURS"))
+    for i, part in enumerate((msgs, again)):
+        part.write.parquet(f"{root}/feed/batch-{i}")
+    feed = stl.read_messages(spark, f"{root}/feed/*", max_per_trigger=1)
+    run_until_caught_up(stl.drop_redeliveries(feed, "1000 days").writeStream.format("parquet")
+                        .option("path", f"{root}/table").option("checkpointLocation", f"{root}/chk"))
+    landed = spark.read.parquet(f"{root}/table")
+    expected = tm.drop_redeliveries(msgs.unionByName(again))
+    rows_equal(landed.select("msg_id", "payload").toPandas(), expected.select("msg_id", "payload").toPandas())
+
+
 def test_ingest_raw_and_closed_windows_equal_batch(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     msgs = load(spark, small_dir, "messages")
