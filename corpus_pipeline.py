@@ -23,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = landed(near_duplicates.near_duplicates(docs), "groups")
+    """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles or more."""
+    groups = landed(near_duplicates.near_duplicates(docs, percent=80), "groups")
     return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -20,7 +20,7 @@ from fleetlens.llm.shingles import sequence_key, shingles, word_hashes
 from fleetlens.llm.tables import landed, read_table
 from fleetlens.llm.units import slices
 
-# A link at 85 % similarity is missed by all bands with a probability below one in a million.
+# All bands miss a link at 85 % similarity with a probability below one in a million, at 80 % below one in ten thousand.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 SPACING, RATE, TOP = 1.02, 20.0, 4_095
