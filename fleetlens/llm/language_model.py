@@ -1,9 +1,9 @@
 """Score texts by a Katz backoff model over words, learnt from part of the documents.
 
-Pairs of neighbouring words seen at least twice keep their counts, discounted after Good and Turing.
-The probability that this frees, and that of pairs seen once, goes to all other followers of a word
-in proportion to their own probability, with a weight that makes the sum exactly one. Single words are
-discounted in the same way; what they free is the probability of an unknown word.
+All pairs of neighbouring words keep their counts, discounted after Good and Turing. The probability
+that this frees goes to all other followers of a word in proportion to their own probability, with a
+weight that makes the sum exactly one. Single words are discounted in the same way; what they free is
+the probability of an unknown word.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from fleetlens.llm.shingles import word_hashes
 from fleetlens.llm.tables import landed, read_table
 from fleetlens.llm.units import slices
-from fleetlens.session import work_path
 
 # Codes of the end of a text, counted as a word, and of the place before its first word.
 END, START = 1, 2
@@ -79,7 +78,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     added to each count) and ``score``. Words are compared by 64-bit hashes. Rows that repeat an id are
     scored as one text. Without training texts, every word is unknown.
     """
-    spark = docs.sparkSession
     learnt = word_pairs(training)
     words = landed(learnt.groupBy("word").agg(F.sum("n").alias("count")), "words")
     total, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -90,14 +88,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     scale = (1 - unknown) / max((total - lost) / max(total, 1), 1e-12)
     words = words.select("word", "count", (_kept(F.col("count"), single) / max(total, 1) * scale).alias("chance"))
 
-    # A partition for each count up to the reliable ones: pairs seen once are counted, never read again.
-    path = work_path(spark, "word-pairs")
-    (learnt.groupBy("before", "word").agg(F.sum("n").alias("pairs"))
-     .withColumn("times", F.least("pairs", F.lit(RELIABLE + 2)).cast("int")).write.partitionBy("times").parquet(path))
-    pairs = spark.read.schema("before long, word long, pairs long, times int").parquet(path)
-    double = discounts(dict(pairs.groupBy("times").count().collect()))
+    pairs = landed(learnt.groupBy("before", "word").agg(F.sum("n").alias("pairs")), "word-pairs")
+    double = discounts(dict(pairs.where(F.col("pairs") <= RELIABLE + 1).groupBy("pairs").count().collect()))
     starts = words.select(F.when(F.col("word") == END, START).otherwise(F.col("word")).alias("before"), F.col("count").alias("followed"))
-    seen = landed(pairs.where("times > 1").join(words, "word").join(starts, "before")
+    seen = landed(pairs.join(words, "word").join(starts, "before")
                   .select("before", "word", "chance", (_kept(F.col("pairs"), double) / F.col("followed")).alias("given")), "pair-chances")
     contexts = landed(seen.groupBy("before").agg(((1 - F.sum("given")) / F.greatest(1 - F.sum("chance"), F.lit(1e-12))).alias("weight")), "backoff")
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,31 @@ def test_followers_of_a_word_sum_to_one(spark):
     assert language_model.score_texts(asked, training.limit(0)).count() == len(scores)
 
 
+def test_pairs_seen_once_keep_a_probability_of_their_own(spark):
+    texts = [[w[:2] for w in words(60, i)] for i in range(13)]
+    single, double = Counter(), Counter()
+    for text in texts[:12]:
+        single.update([*text, ""])
+        double.update(zip(["^", *text], [*text, ""]))
+    assert sum(n == 1 for n in double.values()) > len(double) / 2
+    total, followed = sum(single.values()), single | {"^": single[""]}
+    kept = lambda counts: {k: n * language_model.discounts(Counter(counts.values())).get(n, 1.0) for k, n in counts.items()}
+    unknown = 1 - sum(kept(single).values()) / total
+    chance = {w: n / total for w, n in kept(single).items()}
+    given = {pair: n / followed[pair[0]] for pair, n in kept(double).items()}
+
+    def probability(before, word):
+        if (before, word) in given:
+            return given[before, word]
+        after = [w for b, w in given if b == before]
+        weight = (1 - sum(given[before, w] for w in after)) / (1 - sum(chance[w] for w in after)) if after else 1.0
+        return weight * chance.get(word, unknown)
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, docs.where("doc_id < 12")).collect()}
+    assert found == {i: pytest.approx(sum(math.log10(probability(*p)) for p in zip(["^", *t], [*t, ""]))) for i, t in enumerate(texts)}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, "c", 1, "add", '{"y": 2, "x": 1}', ["b"]), (1, "b", 3, "add", '{"x": "one"}', ["a", "gone"]), (1, "a", 5, "add", '{"x": 1, "z": [1,  2]}', []),
              (1, "p", 6, "add", '{"x": 1}', ["q"]), (1, "q", 7, "nothing", "{broken", ["p"]), (2, None, 1, "add", None, None)]
