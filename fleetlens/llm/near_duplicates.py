@@ -82,7 +82,10 @@ def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
 
 
 def _link_block(percent: int):
-    """Links that join the documents of one block, a spanning forest of them at most."""
+    """Links that join the documents of one block, a spanning forest of them at most.
+
+    In a block of several parts, only documents of different parts are compared.
+    """
     def link(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_numpy()
         _, first = np.unique(ids, return_index=True)
@@ -90,7 +93,8 @@ def _link_block(percent: int):
         ids = table.column("doc_id").to_numpy()
         sizes = table.column("n_shingles").to_numpy().astype(np.float64)
         regs = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
-        known = table.column("root").to_numpy()
+        known, part = table.column("root").to_numpy(), table.column("part").to_numpy()
+        whole = (part == part[0]).all()
         texts, sets = table.column("text"), {}
 
         def of(i: int) -> np.ndarray:
@@ -110,7 +114,7 @@ def _link_block(percent: int):
         for i in range(len(ids) - 1):
             above, below = (regs[i] > regs[i + 1:]).sum(axis=1), (regs[i] < regs[i + 1:]).sum(axis=1)
             low, high = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
-            j = np.flatnonzero((group[i + 1:] != group[i]) & (REGISTERS - above - below >= REGISTERS // 3) & (100 * low >= percent * high))
+            j = np.flatnonzero((group[i + 1:] != group[i]) & (whole | (part[i + 1:] != part[i])) & (REGISTERS - above - below >= REGISTERS // 3) & (100 * low >= percent * high))
             if len(j):
                 near.append(np.stack([np.full(len(j), i), j + i + 1, above[j], below[j]]))
         near, pairs = np.concatenate(near, axis=1), []
@@ -141,8 +145,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     that repeat an id count as one document. Other columns are ignored.
 
     Only links that join groups are looked for, so a large group of copies costs about as much as its
-    number of texts. Buckets of more than ``BLOCK`` texts are cut into blocks that share one text; the
-    texts which stay apart from the bucket's main group are then compared with all of its blocks.
+    number of texts. Buckets of more than ``BLOCK`` texts are cut into blocks that share one text. The
+    texts which stay apart from the bucket's main group are then cut into blocks of their own, and each
+    of these is compared with every block of the bucket, one pair of blocks at a time.
     """
     sketches = landed(sketch(docs, id_col, text_col), "sketches")
     copies = landed(sketches.where("n_shingles > 0").groupBy("text_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "copies")
@@ -152,9 +157,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     buckets = (banded.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
                .where("n > 1").groupBy("n", "hub", "members").agg(F.min("key").alias("key")))
     members = landed(banded.join(buckets.select("key", "n", "hub"), "key"), "buckets")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id", "key"), blocks).cast("int")
-    every = F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    def spread(blocks: Column) -> Column:
+        return F.pmod(F.xxhash64("doc_id", "key"), blocks)
+
+    blocks = F.ceil(F.col("n") / BLOCK)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     # Only texts that meet others in a bucket are read again, once; Spark sees how few their ids are.
     wanted = landed(members.select("doc_id").distinct(), "candidate-ids")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).join(wanted, "doc_id")
@@ -166,19 +174,23 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
                 .applyInArrow(_link_block(percent), "a long, b long"))
 
     hubs = members.where("doc_id = hub and n > 1")
-    placed = (members.where("doc_id != hub").select("key", own.alias("block"), "doc_id", F.col("doc_id").alias("root"))
+    placed = (members.where("doc_id != hub").select("key", spread(blocks).alias("block"), "doc_id", F.col("doc_id").alias("root"))
               .unionByName(hubs.select("key", every.alias("block"), "doc_id", F.col("doc_id").alias("root"))))
-    found = landed(links(placed), "near-links")
+    found = landed(links(placed.withColumn("part", F.lit(0).cast("long"))), "near-links")
     groups = components(found)
     large = members.where(F.col("n") > BLOCK)
     if large.limit(1).count():
         rooted = landed(large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                         .withColumn("root", F.coalesce("root", "doc_id")), "large-buckets")
         main = (rooted.groupBy("key", "root").agg(F.count("*").alias("size"))
-                .groupBy("key").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("groups")).where("groups > 1"))
-        split = rooted.join(main, "key")
-        placed = (split.where("root = main").select("key", own.alias("block"), "doc_id", "root")
-                  .unionByName(split.where("root != main").select("key", every.alias("block"), "doc_id", "root")))
+                .groupBy("key").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.ceil(F.max("size") / BLOCK).alias("mains"),
+                                    F.ceil((F.sum("size") - F.max("size")) / BLOCK).alias("others")).where("others > 0"))
+        # The main group's blocks come first; they meet all later blocks, which also meet each other and themselves.
+        apart, total = F.col("root") != F.col("main"), F.col("mains") + F.col("others")
+        part = F.when(apart, F.col("mains") + spread(F.col("others"))).otherwise(spread(F.col("mains")))
+        met = F.explode(F.sequence(F.when(apart, F.lit(0)).otherwise(F.col("mains")), total - 1))
+        placed = (rooted.join(main, "key").select("key", "doc_id", "root", part.alias("part"), total.alias("total"), met.alias("met"))
+                  .select("key", (F.least("part", "met") * F.col("total") + F.greatest("part", "met")).alias("block"), "doc_id", "root", "part"))
         more = landed(links(placed), "near-links")
         if more.limit(1).count():
             groups = components(groups.toDF("a", "b").unionByName(more))

@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fleetlens.llm import near_duplicates, nearest, vectors
 from tests.llm.helpers import words
@@ -44,6 +45,25 @@ def test_document_groups_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(s), want[i], want[i] == i) for i, s in enumerate(sets)}
 
 
+def test_blocks_bound_a_bucket_of_different_texts(spark, monkeypatch):
+    size, link = 16, near_duplicates._link_block
+
+    def bounded(percent):
+        def run(table):
+            assert table.num_rows <= 4 * size
+            return link(percent)(table)
+        return run
+
+    monkeypatch.setattr(near_duplicates, "BLOCK", size)
+    monkeypatch.setattr(near_duplicates, "_link_block", bounded)
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda sketch: F.array(F.lit(1)))  # all texts share one bucket
+    texts = [words(60, i) for i in range(100)]
+    texts += [[*text[:58], "new", "end"] for text in texts[:40]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {i: i if i < 100 else i - 100 for i in range(140)}
+
+
 def test_likelihood_estimates_similarity():
     rng = np.random.default_rng(1)
     a = rng.integers(0, 2 ** 63, 1_000).astype(np.uint64)
