@@ -107,13 +107,16 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows
         epochs: int = 6, seed: int = 0) -> ByteConvNet | None:
     """Train on at most ``sample_rows`` labelled texts, a stretch of ``sample_chars`` from anywhere in each.
 
-    Rows without text or label are passed over; without any usable row there is no model (None).
+    Copies of a text with the same label count as one. Rows without text or label are passed over;
+    without any usable row there is no model (None).
     """
     text, order = F.lower(F.col(text)), F.xxhash64(F.lit(seed), F.col(text))
     start = F.pmod(order, F.greatest(F.length(text) - sample_chars, F.lit(0)) + 1) + 1
-    sample = (labelled.where(F.col(lang).isNotNull() & text.rlike(r"\p{L}"))
-              .select(F.substring(text, start.cast("int"), F.lit(sample_chars)).alias("text"), F.col(lang).alias("lang"), order.alias("order"))
-              .orderBy("order", "text", "lang").limit(sample_rows).toArrow())
+    usable = (labelled.where(F.col(lang).isNotNull() & text.rlike(r"\p{L}"))
+              .select(F.substring(text, start.cast("int"), F.lit(sample_chars)).alias("text"), F.col(lang).alias("lang"), order.alias("order")))
+    # Only hashes are compared to find the sample, so that the texts themselves stay where they are.
+    chosen = usable.select("order", "lang").distinct().orderBy("order", "lang").limit(sample_rows)
+    sample = usable.join(F.broadcast(chosen), ["order", "lang"]).groupBy("order", "lang").agg(F.min("text").alias("text")).orderBy("order", "lang").toArrow()
     languages = sorted(set(sample.column("lang").to_pylist()))
     if not languages:
         return None

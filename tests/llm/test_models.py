@@ -43,6 +43,14 @@ def test_language_of_held_out_texts(spark):
     assert language_id.fit(docs.limit(0)) is None
 
 
+def test_copies_do_not_fill_the_language_sample(spark):
+    rows = [(" ".join(words(40, i)), "aa" if i % 2 else "bb") for i in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    first = docs.orderBy(F.xxhash64(F.lit(0), "text")).limit(1)
+    copies = first.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("n")
+    assert language_id.fit(docs.unionByName(copies), sample_rows=30, epochs=1).languages == ["aa", "bb"]
+
+
 def test_followers_of_a_word_sum_to_one(spark):
     texts = [(i, " ".join(w[:1] for w in words(30, i))) for i in range(60)]
     training = spark.createDataFrame(texts, "doc_id long, text string")
