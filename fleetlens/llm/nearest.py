@@ -146,14 +146,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
                         [pa.array([table], pa.int32()), pa.array([codes], pa.list_(pa.int64())), *own.columns], names=["table", "cells", *own.schema.names])
 
     placed = items.select("first_id", "ids", "embedding").mapInArrow(place, "table int, cell long, first_id long, ids array<long>, embedding array<float>")
-    sizes = placed.groupBy("table", "cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    sizes = landed(sizes, "cells")
-    items_in = placed.join(sizes, ["table", "cell"]).withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int")).drop("blocks")
     asked = queries.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<float>").alias("embedding"))
-    asked_in = (asked.mapInArrow(visit, "table int, cells array<long>, query_id long, embedding array<float>")
-                .withColumn("cell", F.explode("cells")).drop("cells").join(sizes, ["table", "cell"])
-                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
-    keys = ["table", "cell", "block"]
+    visits = (asked.mapInArrow(visit, "table int, cells array<long>, query_id long, embedding array<float>")
+              .withColumn("cell", F.explode("cells")).drop("cells"))
+
+    # Vectors and queries of a cell are both cut into blocks, and each pair of blocks is a task of its own.
+    blocks, every = F.ceil(F.count("*") / BLOCK).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sizes = landed(placed.groupBy("table", "cell").agg(blocks.alias("blocks"))
+                   .join(visits.groupBy("table", "cell").agg(blocks.alias("parts")), ["table", "cell"]), "cells")
+    items_in = (placed.join(sizes, ["table", "cell"]).withColumn("block", F.pmod(F.xxhash64("first_id"), F.col("blocks")).cast("int"))
+                .withColumn("part", every("parts")).drop("blocks", "parts"))
+    asked_in = (visits.join(sizes, ["table", "cell"]).withColumn("part", F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int"))
+                .withColumn("block", every("blocks")).drop("blocks", "parts"))
+    keys = ["table", "cell", "block", "part"]
     found = (items_in.groupBy(*keys).cogroup(asked_in.groupBy(*keys))
              .applyInArrow(_rank_cell(neighbours), "query_id long, vec_id long, score double").distinct())
     best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -116,6 +116,22 @@ def test_nearest_vectors_reach_recall(spark):
     assert hits / total >= 0.9
 
 
+def test_blocks_bound_the_queries_of_a_cell(spark, monkeypatch):
+    table = spark.createDataFrame(_rows(), "vec_id long, embedding array<float>, label int")
+    want = sorted(map(tuple, nearest.nearest(table, table).collect()))
+    size, rank = 8, nearest._rank_cell
+
+    def bounded(neighbours):
+        def run(items, queries):
+            assert queries.num_rows <= 3 * size
+            return rank(neighbours)(items, queries)
+        return run
+
+    monkeypatch.setattr(nearest, "BLOCK", size)
+    monkeypatch.setattr(nearest, "_rank_cell", bounded)
+    assert sorted(map(tuple, nearest.nearest(table, table).collect())) == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_vectors(none).count() == 0 and nearest.nearest(none, none).count() == 0
