@@ -29,9 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """As many words as there are, evened out over forms, languages and sources; small sources repeat."""
-    text = F.col("text")
-    return mixing.mix_sources(docs, [mixing.text_form(text), F.col("lang"), F.col("source")], mixing.word_count(text)).select(*docs.columns)
+    """As many tokens as there are, evened out over forms, languages and sources; small sources repeat."""
+    text, tokens = F.col("text"), F.size(byte_bpe.encode(F.col("text"), byte_bpe.rank_file_or_default(None)))
+    return mixing.mix_sources(docs, [mixing.text_form(text), F.col("lang"), F.col("source")], tokens).select(*docs.columns)
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ takes its budget from its documents in seeded random order, epoch after epoch.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from fleetlens.llm.tables import landed, read_table
+from fleetlens.llm.token_counts import token_count
 
 _SEP = "\x1f"
 
 
-def word_count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
-
-
 def text_form(text: Column, long_from: int = 4_000) -> Column:
     """The domain of a text by its form: long reads and short pieces."""
     return F.when(F.length(text) >= long_from, "long").otherwise("short")
@@ -130,9 +128,11 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], tokens: Column, budge
             .select(*[c for c in docs.columns if c not in ("epoch", "prefix_tokens")], "epoch", "prefix_tokens"))
 
 
-def mixed_documents(spark: SparkSession, data_dir: str, smoothing: float = 0.7, max_epochs: int = 4) -> DataFrame:
-    """The documents of a training run: as many words as the table has, evened out over forms, languages and sources."""
+def mixed_documents(spark: SparkSession, data_dir: str, smoothing: float = 0.7, max_epochs: int = 4,
+                    tokenizer_file: str | None = None) -> DataFrame:
+    """The documents of a training run: as many tokens as the table has, evened out over forms, languages and sources."""
+    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read_table(spark, data_dir, "documents")
-    mixed = mix_sources(docs, [text_form(F.col("text")), F.col("lang"), F.col("source")], word_count(F.col("text")),
+    mixed = mix_sources(docs, [text_form(F.col("text")), F.col("lang"), F.col("source")], token_count(F.col("text"), path),
                         smoothing=smoothing, max_epochs=max_epochs)
     return mixed.select("doc_id", text_form(F.col("text")).alias("domain"), "lang", "source", "epoch", "prefix_tokens")

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm import byte_bpe, token_counts, token_files
+from fleetlens.llm import byte_bpe, mixing, token_counts, token_files
 from tests.llm.helpers import ODD_TEXTS, words
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -88,6 +88,16 @@ def test_token_files_keep_order_and_ids(spark, expected, tmp_path):
         start += len(ids) + 1
 
 
+def test_mixed_documents_hold_as_many_tokens_as_the_table(spark, tmp_path):
+    # Made-up texts; one language writes without spaces.
+    rows = [(i, " ".join(words(60, i)), "en", "a") for i in range(30)] + [(i, "漢字" * 300, "zh", "b") for i in range(30, 33)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = docs.select("doc_id", token_counts.token_count(F.col("text"), JSON).alias("n"))
+    spent = mixing.mixed_documents(spark, str(tmp_path), tokenizer_file=JSON).join(sizes, "doc_id").agg(F.sum(F.coalesce("prefix_tokens", "n"))).first()[0]
+    assert spent == pytest.approx(sizes.agg(F.sum("n")).first()[0], abs=2)
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode_documents(docs, RANKS).count() == 0
