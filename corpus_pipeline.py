@@ -29,9 +29,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """As many tokens as there are, evened out over forms, languages and sources; small sources repeat."""
-    text, tokens = F.col("text"), F.size(byte_bpe.encode(F.col("text"), byte_bpe.rank_file_or_default(None)))
-    return mixing.mix_sources(docs, [mixing.text_form(text), F.col("lang"), F.col("source")], tokens).select(*docs.columns)
+    """As many tokens as there are, evened out over forms, languages and sources; small sources repeat.
+
+    The last document of a source is cut where the budget ends.
+    """
+    text, taken, ranks = F.col("text"), F.col("prefix_tokens"), byte_bpe.rank_file_or_default(None)
+    mixed = mixing.mix_sources(docs, [mixing.text_form(text), F.col("lang"), F.col("source")], F.size(byte_bpe.encode(text, ranks)))
+    ids = byte_bpe.encode(F.when(taken.isNotNull(), text), ranks)
+    start = byte_bpe.decode(F.slice(ids, 1, taken.cast("int")), ranks).cast("string")
+    # The last token may end inside a character.
+    whole = F.rtrim(F.make_valid_utf8(start), F.lit("\ufffd"))
+    return mixed.withColumn("text", F.when(taken.isNotNull(), whole).otherwise(text)).select(*docs.columns)
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

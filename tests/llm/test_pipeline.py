@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from fleetlens.llm import mixing
 from tests.llm.helpers import words
 
 
@@ -12,3 +18,19 @@ def test_copies_with_four_fifths_in_common_are_dropped(spark):
     docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near)), (3, " ".join(apart))], "doc_id long, text string")
     # 180 of 220 different shingles in common are 82 %; 156 of 244 are 64 %.
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
+def test_mixed_texts_hold_the_token_budget(spark):
+    # Made-up texts; those of the second source have many more tokens per word.
+    rows = [(i, " ".join(words(60, i)), "en", "a") for i in range(30)] + [(i, "漢字é" * 300, "zh", "b") for i in range(30, 33)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+
+    def tokens(table):
+        found = corpus_pipeline.encode_to_tokens(spark, table, "").groupBy("lang").agg(F.sum("n_tokens").alias("tokens"))
+        return {r.lang: r.tokens for r in found.collect()}
+
+    had = tokens(docs)
+    leaves = spark.createDataFrame(list(had.items()), "lang string, tokens long")
+    budgets = {r.lang: r.budget for r in mixing.allocate(leaves, ["lang"], sum(had.values()), 4, {}, 0.7).collect()}
+    assert tokens(corpus_pipeline.mix_to_weights(spark, docs, "")) == {k: pytest.approx(n, abs=4) for k, n in budgets.items()}
