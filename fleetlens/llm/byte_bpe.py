@@ -228,6 +228,19 @@ def encode(text: Column | str, rank_file: str) -> Column:
     return ids_of(text)
 
 
+def token_count(text: Column | str, rank_file: str) -> Column:
+    """Number of token ids of a text column; null and empty texts have none."""
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _, encoder = _loaded(rank_file)
+        for texts in batches:
+            for part in slices(texts):
+                yield pa.array(np.diff(encoder.encode(part)[1]))
+
+    return count(text)
+
+
 def decode(ids: Column | str, rank_file: str) -> Column:
     """The bytes that a column of token ids stands for; null gives no bytes.
 

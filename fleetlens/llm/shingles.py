@@ -39,12 +39,15 @@ def powers(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in a row, and the number of words of each text; null is empty."""
+def word_hashes(texts: pa.Array, in_word: np.ndarray = _VISIBLE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in a row, and the number of words of each text; null is empty.
+
+    ``in_word`` tells for each byte whether it belongs to words; spaces must not.
+    """
     texts = pc.fill_null(texts.cast(pa.string()), "").cast(pa.binary())
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1
     data = np.frombuffer(b" ".join(texts.to_pylist()) + b" ", np.uint8)
-    edges = np.flatnonzero(np.diff(_VISIBLE[data], prepend=np.int8(0)))
+    edges = np.flatnonzero(np.diff(in_word[data], prepend=np.int8(0)))
     starts, ends = edges[::2], edges[1::2]
     # A word is the sum of its bytes' values times powers of the base, counted from its start.
     inverse = powers(pow(_BASE, -1, 2 ** 64), len(data) + 1)

@@ -2,93 +2,98 @@
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.library_tokens import ByteLevelEncoder, LibraryEncoder, WordEncoder, library_encoder
 from fleetlens.llm.tables import read_table
-from fleetlens.llm.units import UnitEncoder, slices
+from fleetlens.llm.units import slices
 
-CHUNK_CHARS, OVERLAP_CHARS = 16_384, 1_024
+CHUNK_BYTES, OVERLAP_BYTES = 1 << 20, 4_096
+# Places that byte-level tokenizers never join over, whatever the text before and after them:
+# before white space, and where letters or digits end.
+STABLE = regex.compile(r"(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})")
 
 
-@functools.lru_cache(maxsize=4)
-def library_encoder(tokenizer_file: str) -> UnitEncoder:
-    """The tokenizer of a ``.json`` file; its special strings inside texts count as special tokens."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+class _Text:
+    """One text as bytes, encoded stretch by stretch."""
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    specials = tuple(t.content for t in tokenizer.get_added_tokens_decoder().values())
-    return UnitEncoder(lambda units: [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)], specials)
+    def __init__(self, encoder: ByteLevelEncoder, text: str):
+        self._encoder, self.data = encoder, text.encode()
+        self._specials = [(m.start(), m.end()) for s in encoder.specials for m in regex.finditer(regex.escape(s.encode()), self.data)]
 
+    def cut(self, at: int) -> int:
+        """The first place from ``at`` on that does not lie inside a character."""
+        while at < len(self.data) and self.data[at] & 0xC0 == 0x80:
+            at += 1
+        return min(at, len(self.data))
 
-class _Chunk:
-    """One encoded stretch of a text: where its units begin, and the tokens before each."""
+    def token_ends(self, start: int, end: int) -> np.ndarray:
+        return start + np.cumsum(self._encoder.bytes_of[self._encoder.ids(self.data[start:end].decode())])
 
-    def __init__(self, encoder: UnitEncoder, text: str, start: int, end: int):
-        chars, tokens, _ = encoder.units(pa.array([text[start:end]]))
-        self.start, self.end = start, end
-        self.at = start + np.concatenate([[0], np.cumsum(chars)])
-        self.before = np.concatenate([[0], np.cumsum(tokens)])
+    def stable(self, start: int, end: int) -> list[int]:
+        """Stable places strictly between two places, none of them inside a special string."""
+        text = self.data[start:end].decode()
+        places, at, done = [], start, 0
+        for found in STABLE.finditer(text):
+            at, done = at + len(text[done:found.start()].encode()), found.start()
+            if start < at < end and not any(a < at < b for a, b in self._specials):
+                places.append(at)
+        return places
 
-    def tokens(self, first: int, last: int) -> int:
-        """Tokens between two unit boundaries."""
-        return int(self.before[np.searchsorted(self.at, last)] - self.before[np.searchsorted(self.at, first)])
 
+def count_chunked(encoder: ByteLevelEncoder, text: str, chunk: int = CHUNK_BYTES, overlap: int = OVERLAP_BYTES) -> int:
+    """Tokens of ``text`` from chunks that overlap, spliced where both have a token end at a stable place.
 
-def _boundary(left: _Chunk, right: _Chunk, after: int) -> int | None:
-    """The first place where both chunks begin a unit that no chunk edge can have shaped.
-
-    The two last units of the left chunk and the two first of the right one touch an edge.
-    Every other unit boundary depends only on characters that the chunk holds, so it is also a
-    boundary in the whole text.
+    An overlap without such a place is widened to twice its size, up to the last splice. If there is
+    none in the whole chunk, it is one single word so far, and the chunk grows to twice its size.
     """
-    both = np.intersect1d(left.at[:-3], right.at[2:-1], assume_unique=False)
-    both = both[both >= after]
-    return int(both[0]) if len(both) else None
-
-
-def count_chunked(encoder: UnitEncoder, text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> int:
-    """Tokens of ``text`` from chunks that overlap, spliced at boundaries on which both agree.
-
-    Where an overlap has no such boundary, the next chunk begins earlier, by twice as much each
-    time, and at the last splice in the end; that start is itself a proven boundary.
-    """
-    left, done, total = _Chunk(encoder, text, 0, min(chunk, len(text))), 0, 0
-    while left.end < len(text):
-        end, back = min(left.end - overlap + chunk, len(text)), overlap
-        end = max(end, left.end + 1)
-        while True:
-            start = max(done, left.end - back)
-            right = _Chunk(encoder, text, start, end)
-            at = done if start == done else _boundary(left, right, done)
-            if at is not None:
+    whole = _Text(encoder, text)
+    size, done, total = len(whole.data), 0, 0
+    end = whole.cut(chunk)
+    left = whole.token_ends(0, end)
+    while end < size:
+        back, splice = overlap, None
+        while splice is None:
+            start = max(done, whole.cut(end - back))
+            places = whole.stable(start, end)
+            if places:
+                upto = whole.cut(max(start + chunk, end + 1))
+                right = whole.token_ends(start, upto)
+                common = np.intersect1d(np.intersect1d(left, right), places)
+                splice = int(common[0]) if len(common) else None
+            if splice is None and start == done:
                 break
             back *= 2
-        if start != done:
-            total += left.tokens(done, at)
-        left, done = right, at
-    return total + left.tokens(done, len(text))
-
-
-def count_texts(encoder: UnitEncoder, texts: pa.Array, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> np.ndarray:
-    """Tokens of each text; null counts as empty."""
-    long = pc.fill_null(pc.greater(pc.utf8_length(texts), chunk), False).to_numpy(zero_copy_only=False)
-    _, tokens, units = encoder.units(pc.if_else(pa.array(long), "", texts))
-    counts = np.diff(np.concatenate([[0], np.cumsum(tokens)])[np.concatenate([[0], np.cumsum(units)])])
+        if splice is None:
+            end = whole.cut(done + 2 * (end - done))
+            left = whole.token_ends(done, end)
+            continue
+        total += int(np.searchsorted(left, splice, side="right"))
+        left, done, end = right[right > splice], splice, upto
+    return total + len(left)
+
+
+def count_texts(encoder: ByteLevelEncoder | WordEncoder | LibraryEncoder, texts: pa.Array, chunk: int = CHUNK_BYTES,
+                overlap: int = OVERLAP_BYTES) -> np.ndarray:
+    """Tokens of each text; null counts as empty. Tokenizers that are not byte-level take texts whole."""
+    if not isinstance(encoder, ByteLevelEncoder):
+        return np.diff(encoder.encode(texts)[1])
+    long = pc.fill_null(pc.greater(pc.binary_length(texts), chunk), False).to_numpy(zero_copy_only=False)
+    counts = np.diff(encoder.encode(pc.if_else(pa.array(long), "", texts))[1])
     for i in np.flatnonzero(long):
         counts[i] = count_chunked(encoder, texts[i].as_py(), chunk, overlap)
     return counts
 
 
-def token_count(text: Column | str, tokenizer_file: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> Column:
+def token_count(text: Column | str, tokenizer_file: str, chunk: int = CHUNK_BYTES, overlap: int = OVERLAP_BYTES) -> Column:
     """Number of tokens of a text column, as the tokenizer's own library counts them.
 
     No begin, end or added tokens; no truncation. Null and empty texts have 0 tokens.

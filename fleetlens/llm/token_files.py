@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from fleetlens.llm.library_tokens import library_encoder
 from fleetlens.llm.tables import read_table
-from fleetlens.llm.token_counts import library_encoder
 from fleetlens.llm.units import slices
 from fleetlens.session import work_path
 

@@ -105,16 +105,6 @@ class UnitEncoder:
                 known[p] = struct.pack(f"<{len(ids)}I", *ids)
         return [known[p] for p in pieces]
 
-    def units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Characters and tokens of every unit, and the number of units of each text."""
-        pieces, counts = self._pieces(texts)
-        coded = pieces.dictionary_encode()
-        names = coded.dictionary.to_pylist()
-        tokens = np.fromiter(map(len, self._blobs(names)), np.int64, len(names)) // 4
-        chars = np.fromiter((len(p) - (p[:1] == _BARE) + (p[:1] not in (_BARE, "\n")) for p in names), np.int64, len(names))
-        codes = coded.indices.to_numpy(zero_copy_only=False)
-        return chars[codes], tokens[codes], counts
-
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts in a row, and the offsets at which texts begin and end."""
         pieces, counts = self._pieces(texts)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,20 @@ def test_copies_with_four_fifths_in_common_are_dropped(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_documents_get_the_language_identified(spark):
+    # Made-up languages: one writes with the letters a to d, the other with m to p.
+    rng = random.Random(4)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(40))
+    rows = [(i, text("abcd"), "one") for i in range(60)] + [(i, text("mnop"), "two") for i in range(60, 120)]
+    rows += [(200, text("abcd"), None), (201, text("mnop"), None), (202, "", "one"), (203, None, "one"), (204, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == {i: "one" for i in [*range(60), 200]} | {i: "two" for i in [*range(60, 120), 201]}
+    with pytest.raises(ValueError, match="language to learn from"):
+        corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert corpus_pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR is not set")
 def test_mixed_texts_hold_the_token_budget(spark):
     # Made-up texts; those of the second source have many more tokens per word.

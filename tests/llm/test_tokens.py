@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetlens.llm import byte_bpe, mixing, token_counts, token_files
+from fleetlens.llm import byte_bpe, library_tokens, mixing, token_counts, token_files
 from tests.llm.helpers import ODD_TEXTS, words
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -27,12 +27,43 @@ def expected():
     return [e.ids for e in Tokenizer.from_file(JSON).encode_batch([t or "" for t in TEXTS], add_special_tokens=False)]
 
 
-@pytest.mark.parametrize("chunk,overlap", [(16_384, 1_024), (300, 60), (64, 8)])
+@pytest.mark.parametrize("chunk,overlap", [(16_384, 1_024), (300, 60), (64, 8), (9, 2)])
 def test_chunked_counts_equal_the_library(expected, chunk, overlap):
-    counts = token_counts.count_texts(token_counts.library_encoder(JSON), pa.array(TEXTS), chunk, overlap)
+    counts = token_counts.count_texts(library_tokens.library_encoder(JSON), pa.array(TEXTS), chunk, overlap)
     assert counts.tolist() == [len(ids) for ids in expected]
 
 
+def test_time_for_a_text_without_spaces_grows_with_its_length():
+    encoder, seen = library_tokens.library_encoder(JSON), []
+    count = token_counts.count_chunked
+    text = "漢字" * 20_000
+
+    class Watched(library_tokens.ByteLevelEncoder):
+        def __init__(self):
+            self.__dict__.update(encoder.__dict__)
+
+        def ids(self, part):
+            seen.append(len(part))
+            return encoder.ids(part)
+
+    assert count(Watched(), text, 3_000, 100) == len(encoder.ids(text))
+    assert sum(seen) < 3 * len(text)
+
+
+@pytest.mark.parametrize("name,kind", [("byte_bpe_50k", library_tokens.ByteLevelEncoder), ("word_bpe_49k", library_tokens.WordEncoder)])
+def test_fast_encoders_equal_the_library(name, kind):
+    pieces = ["a", "b", "s", "re", "ve", " ", "  ", "\n", "'", "'s", "'ll", "!", "1", "23", "É", "漢", "İ", "Σ", "\x1c", "\u2009", "\u0301", "é",
+              "ß", "Ⅷ", "²", "<|endoftext|>", "\0", "🎉", "\x85"]
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(3_000)] + TEXTS
+    path = os.path.join(FOLDER, f"{name}.json")
+    encoder = library_tokens.library_encoder(path)
+    assert isinstance(encoder, kind)
+    ids, at = encoder.encode(pa.array(texts))
+    library = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [e.ids for e in library]
+
+
 def test_bpe_equals_the_library_and_decodes_to_the_text(spark):
     with open(RANKS, "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
