@@ -11,15 +11,25 @@ from pyspark.sql import functions as F
 from fleetlens.llm import byte_bpe, language_id, mixing, near_duplicates
 from fleetlens.llm.tables import landed, read_table
 
-# Below this probability, little above that of a guess among four languages, a text has no clear language.
-LEAST_SCORE = 0.35
+# A text has a clear language if that language is so many times as likely as a guess.
+LEAST_LIFT = 1.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the labelled documents have."""
+    """Documents whose text is in one of the languages that the labelled documents have.
+
+    Documents without a language get the one that was identified. At least one document must have both
+    a text and a language, since the languages are learnt from them.
+    """
     model = language_id.fit(docs)
+    if model is None:
+        if docs.isEmpty():
+            return docs
+        raise ValueError("no document has both a text with letters and a language to learn from")
     found = docs.withColumn("_found", language_id.identify(F.col("text"), model))
-    return found.where((F.col("_found.lang_pred") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_SCORE)).select(*docs.columns)
+    clear = F.col("_found.score") >= min(LEAST_LIFT / len(model.languages), 0.99)
+    return (found.where((F.col("_found.lang_pred") != language_id.UNKNOWN) & clear)
+            .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     The last document of a source is cut where the budget ends.
     """
     text, taken, ranks = F.col("text"), F.col("prefix_tokens"), byte_bpe.rank_file_or_default(None)
-    mixed = mixing.mix_sources(docs, [mixing.text_form(text), F.col("lang"), F.col("source")], F.size(byte_bpe.encode(text, ranks)))
+    mixed = mixing.mix_sources(docs, [mixing.text_form(text), F.col("lang"), F.col("source")], byte_bpe.token_count(text, ranks))
     ids = byte_bpe.encode(F.when(taken.isNotNull(), text), ranks)
     start = byte_bpe.decode(F.slice(ids, 1, taken.cast("int")), ranks).cast("string")
     # The last token may end inside a character.
