@@ -46,7 +46,7 @@ def with_load(readings: DataFrame) -> DataFrame:
     return readings.withColumn("load", F.col("U") * F.col("I"))
 
 
-def window_averages(readings: DataFrame, key: str = "deviceid", time_col: str = "event_time",
+def window_averages(readings: DataFrame, key: str | tuple[str, ...] = "deviceid", time_col: str = "event_time",
                     metrics: tuple[str, ...] = METRICS + ("load",), size: str = "60 seconds") -> DataFrame:
     """Per key and tumbling event-time window: mean of each metric over the readings that have it.
 
@@ -60,15 +60,31 @@ def window_averages(readings: DataFrame, key: str = "deviceid", time_col: str =
     for m in metrics:
         aggs += [F.sum(m).alias(f"{m}_sum"), F.count(m).alias(f"{m}_count")]
     # An event-time window (not a derived column) keeps the grouping valid on a watermarked stream.
-    g = (df.groupBy(F.col(key), F.window(F.col(time_col), size).alias("_w")).agg(*aggs)
-         .withColumn("window_start", F.col("_w.start")))
-    cols = [F.col(key), F.col("window_start"), window_end(F.col("window_start"), size).alias("window_end"),
-            F.col("readings")]
+    keys = (key,) if isinstance(key, str) else key
+    g = (df.groupBy(*keys, F.window(F.col(time_col), size).alias("_w")).agg(*aggs)
+         .withColumn("window_start", F.col("_w.start")).withColumn("window_end", window_end(F.col("window_start"), size)))
+    return _averaged(g, keys, metrics)
+
+
+def _averaged(sums: DataFrame, keys: tuple[str, ...], metrics: tuple[str, ...]) -> DataFrame:
+    cols = [*keys, "window_start", "window_end", "readings"]
     cols += [F.coalesce(F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_count")), F.lit(0.0)).alias(m)
              for m in metrics]
     for m in metrics:
         cols += [F.coalesce(F.col(f"{m}_sum"), F.lit(0.0)).alias(f"{m}_sum"), F.col(f"{m}_count")]
-    return g.select(*cols)
+    return sums.select(*cols)
+
+
+def merged_windows(parts: DataFrame, metrics: tuple[str, ...] = METRICS + ("load",)) -> DataFrame:
+    """One row per device and window from averages of several batches, as if taken over all their readings."""
+    sums = [F.sum(c).alias(c) for c in ("readings", *(f"{m}_{kind}" for m in metrics for kind in ("sum", "count")))]
+    return _averaged(parts.groupBy("deviceid", "window_start", "window_end").agg(*sums), ("deviceid",), metrics)
+
+
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Per device the sum of ``readings`` and the values of its newest reading; of equal times the larger ``msg_id`` counts."""
+    newest = F.max_by(F.struct("ts_epoch", "msg_id", *METRICS), F.struct("ts_epoch", "msg_id")).alias("_newest")
+    return readings.groupBy("deviceid").agg(F.sum("readings").alias("readings"), newest).select("deviceid", "readings", "_newest.*")
 
 
 def device_summary(readings: DataFrame, key: str = "deviceid") -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.session import work_path
 from fleetlens.sources.tables import stream_path
+from fleetlens.streaming import live
 from fleetlens.streaming import telemetry as stl
 
 
@@ -31,3 +32,9 @@ def stream_window_averages(spark: SparkSession, data_dir: str, lateness: str = "
     root = work_path(spark, "ingest")
     paths = stl.ingest(spark, stream_path(data_dir, "messages"), root, lateness=lateness, branches=("averages",))
     return spark.read.parquet(paths["averages"]).select(*stl.AVERAGE_COLUMNS)
+
+
+def live_device_status(spark: SparkSession, data_dir: str, lateness: str = "365 days") -> DataFrame:
+    """The newest reading of every device, kept up to date from the feed; repeated deliveries count once."""
+    root = work_path(spark, "status")
+    return live.follow_devices(spark, stream_path(data_dir, "messages"), f"{root}/table", f"{root}/checkpoint", lateness)

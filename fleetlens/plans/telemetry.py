@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import reports as rp
 from fleetlens.operators import telemetry as tm
+from fleetlens.operators.daily import run_days
 from fleetlens.session import work_path
 from fleetlens.sources.archive import read_archive_records, scan_archive, write_archive
 from fleetlens.sources.sinks import append_table, overwrite_partitions, write_messages
@@ -149,15 +150,20 @@ def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return tm.drop_redeliveries(_messages(spark, data_dir))
 
 
+def daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily run for every date on which messages were delivered; returns the record of runs."""
+    return run_days(spark, _messages(spark, data_dir), work_path(spark, "daily"))
+
+
 RETENTION_TIERS = (("raw", 10), ("averages", 92), ("archive", 1825))
 
 
 def expire_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Apply the retention tiers to the raw, averages and archive tables built from the feed.
 
-    The three tables are landed partitioned by date, the expired rows are removed from them
-    (partitions holding expired rows are rewritten with their kept rows; partitions left empty
-    are listed and dropped), and the kept/expired counts per tier and date are returned.
+    The three tables are landed partitioned by date, the expired rows are removed from them (partitions
+    that hold any are written again with the rows they keep), and the kept and expired counts per
+    tier and date are returned: a date without kept rows has become empty.
     """
     from fleetlens.operators.retention import purge_table
 

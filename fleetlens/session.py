@@ -22,6 +22,7 @@ def build_session(master: str | None = None, app_name: str = "fleetlens", shuffl
         builder = builder.master(master)
     conf = {
         "spark.sql.session.timeZone": UTC,
+        "spark.sql.variant.allowDuplicateKeys": "true",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -37,10 +38,11 @@ def build_session(master: str | None = None, app_name: str = "fleetlens", shuffl
     return builder.getOrCreate()
 
 
-def ensure_utc(spark: SparkSession) -> None:
-    """Dates, hours and window labels are defined in UTC; pin the session zone accordingly."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
-        spark.conf.set("spark.sql.session.timeZone", UTC)
+def ensure_settings(spark: SparkSession) -> None:
+    """Settings that results depend on: times in UTC, and the last value of a key that a JSON object repeats."""
+    for name, value in (("spark.sql.session.timeZone", UTC), ("spark.sql.variant.allowDuplicateKeys", "true")):
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
 
 
 def shared_root(spark: SparkSession) -> str:
