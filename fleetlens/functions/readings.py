@@ -20,6 +20,8 @@ METRICS = ("I", "U", "Tm")
 # Reject reasons, in the order the tests are applied.
 REASONS = ("malformed", "missing_deviceid", "missing_timestamp", "bad_timestamp", "bad_metric")
 
+# A whole text that JSON would read as a number.
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
@@ -75,6 +77,29 @@ def reading_fields(payload: Column, v: Column) -> dict[str, Column]:
     return out
 
 
+def repaired_fields(payload: Column, v: Column, device_attr: Column) -> dict[str, Column]:
+    """Typed fields of a rejected payload after its known faults are mended; ``repaired`` tells whether it is now valid.
+
+    A device id that is absent or unusable is taken from the message's key attribute; numbers sent as
+    text become numbers; times in milliseconds become seconds. Nothing else is guessed.
+    """
+    def number(field: str) -> Column:
+        kind, text = json_type(v, field), F.try_variant_get(v, f"$[0].{field}", "string")
+        sent_as_text = (kind == "STRING") & text.rlike(_JSON_NUMBER)
+        return F.when(is_number(kind), F.try_variant_get(v, f"$[0].{field}", "double")).when(sent_as_text, text.try_cast("double"))
+
+    own = F.when(json_type(v, "deviceid") == "STRING", F.try_variant_get(v, "$[0].deviceid", "string"))
+    deviceid = F.when(F.length(own) > 0, own).when(F.length(device_attr) > 0, device_attr)
+    sent = number("timestamp")
+    ts = F.when((sent >= TS_MIN) & (sent < TS_MAX), sent).when((sent / 1000 >= TS_MIN) & (sent / 1000 < TS_MAX), sent / 1000)
+    valid = F.coalesce(is_object(payload, v), F.lit(False)) & deviceid.isNotNull() & ts.isNotNull()
+    out = {"deviceid": deviceid, "ts_epoch": ts}
+    for m in METRICS:
+        out[m] = number(m)
+        valid &= out[m].isNotNull() | F.coalesce(json_type(v, m) == "VOID", F.lit(True))
+    return out | {"repaired": valid}
+
+
 def epoch_to_timestamp(seconds: Column) -> Column:
     """Fractional epoch seconds to a microsecond timestamp (truncated to the microsecond)."""
     return F.timestamp_seconds(seconds)

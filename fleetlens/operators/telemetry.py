@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.readings import METRICS, epoch_to_timestamp, parsed, reading_fields
+from fleetlens.functions.readings import METRICS, epoch_to_timestamp, parsed, reading_fields, repaired_fields
 from fleetlens.functions.windows import window_end, window_label, window_start
 
 READING_COLUMNS = ["msg_id", "delivered_at", "deviceid", "ts_epoch", "event_time", "I", "U", "Tm"]
@@ -41,6 +41,15 @@ def reject_messages(messages: DataFrame) -> DataFrame:
             .select("msg_id", "delivered_at", "payload", "reason"))
 
 
+def repair_messages(rejects: DataFrame) -> DataFrame:
+    """Rejected messages with their fields after repair and whether they are now valid readings (``repaired``)."""
+    v = F.col("_v")
+    fields = repaired_fields(F.col("payload"), v, F.col("device_attr"))
+    decoded = F.inline(F.array(F.struct(*[c.alias(k) for k, c in fields.items()])))
+    return (rejects.withColumn("_v", parsed(F.col("payload"))).select(*rejects.columns, decoded)
+            .withColumn("event_time", F.when(F.col("repaired"), epoch_to_timestamp(F.col("ts_epoch")))))
+
+
 def with_load(readings: DataFrame) -> DataFrame:
     """Add the per-reading electrical load U*I (NULL unless both are present)."""
     return readings.withColumn("load", F.col("U") * F.col("I"))

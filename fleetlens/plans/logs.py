@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import logs as lg
+from fleetlens.operators.json_fields import flat_values, json_objects
 from fleetlens.schemas import schema_of
 from fleetlens.session import work_path
 from fleetlens.sources.tables import load, stream_path
@@ -75,6 +76,14 @@ def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.extract_fields(_logs(spark, data_dir))
 
 
+def flatten_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every value inside JSON log lines to a table that can be searched by path, and return it."""
+    lines = lg.dedup_entries(_logs(spark, data_dir).select("insert_id", "ts", "text_payload"))
+    path = work_path(spark, "json-values")
+    flat_values(json_objects(lines, "text_payload", F.col("insert_id"), F.col("ts"))).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role rules unnested to one row per api group, resource and verb."""
     return lg.flatten_records(load(spark, data_dir, "k8s_roles"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import daily
 from fleetlens.operators import reports as rp
 from fleetlens.operators import telemetry as tm
-from fleetlens.operators.daily import run_days
+from fleetlens.operators.json_fields import field_catalog, json_objects
 from fleetlens.session import work_path
 from fleetlens.sources.archive import read_archive_records, scan_archive, write_archive
 from fleetlens.sources.sinks import append_table, overwrite_partitions, write_messages
@@ -152,7 +153,21 @@ def drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One daily run for every date on which messages were delivered; returns the record of runs."""
-    return run_days(spark, _messages(spark, data_dir), work_path(spark, "daily"))
+    return daily.run_days(spark, _messages(spark, data_dir), work_path(spark, "daily"))
+
+
+def recover_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all dates, then mend what can be mended in the quarantine; returns the recovered readings."""
+    root = work_path(spark, "daily")
+    daily.run_days(spark, _messages(spark, data_dir), root)
+    return daily.recover_rejects(spark, root)
+
+
+def json_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field in the feed's payloads and in JSON log lines, with its types and when it was seen."""
+    feed = json_objects(_messages(spark, data_dir), "payload", F.lit("messages").alias("source"), F.col("delivered_at").alias("seen"))
+    lines = json_objects(load(spark, data_dir, "log_entries"), "text_payload", F.lit("log_entries").alias("source"), F.col("ts").alias("seen"))
+    return field_catalog(feed.unionByName(lines))
 
 
 RETENTION_TIERS = (("raw", 10), ("averages", 92), ("archive", 1825))
