@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.readings import is_number, is_object, parsed
 from fleetlens.functions.windows import window_start
 
 # The audit activity log of a project, as the suffix of its log name.
@@ -66,37 +67,39 @@ def routed_rows(logs: DataFrame, sinks: Sequence[tuple[str, Column]] | None = No
         F.date_trunc("hour", "ts").alias("hour"), *logs.columns)
 
 
-def log_value_metric(logs: DataFrame, size: str = "60 seconds") -> DataFrame:
-    """Per device and window: count, min, max and mean temperature parsed from average log lines."""
+def log_value_metric(logs: DataFrame, size: str = "60 seconds", prefix: str = AVERAGE_LINE_PREFIX, label: str = "deviceid",
+                     label_pattern: str = r"'deviceid': '([^']*)'", value: str = "Tm",
+                     value_pattern: str = r"'Tm': (-?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)") -> DataFrame:
+    """Count, min, max and mean of a number in log lines, per label found in the line and window.
+
+    The first group of each pattern is what it finds; lines that begin otherwise or lack one are left out.
+    The defaults read the temperature per device from logged averages.
+    """
     text = F.col("text_payload")
-    dev_re = r"'deviceid': '([^']*)'"
-    tm_re = r"'Tm': (-?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)"
-    lines = logs.where(F.startswith(text, F.lit(AVERAGE_LINE_PREFIX)))
-    parsed = lines.select(
-        "ts",
-        F.when(text.rlike(dev_re), F.regexp_extract(text, dev_re, 1)).alias("deviceid"),
-        F.when(text.rlike(tm_re), F.regexp_extract(text, tm_re, 1)).try_cast("double").alias("Tm"))
-    ok = parsed.where(F.col("deviceid").isNotNull() & F.col("Tm").isNotNull())
-    return ok.groupBy("deviceid", window_start(F.col("ts"), size).alias("window_start")).agg(
-        F.count(F.lit(1)).alias("count"), F.min("Tm").alias("min_Tm"), F.max("Tm").alias("max_Tm"),
-        F.avg("Tm").alias("avg_Tm"))
-
-
-def vm_creation_filter(logs: DataFrame) -> DataFrame:
-    """First entries of instance-insert operations on compute instances."""
-    return logs.where(
-        (F.col("resource.type") == "gce_instance")
-        & F.coalesce(F.lower(F.col("proto_payload.method_name")).contains("compute.instances.insert"), F.lit(False))
-        & F.coalesce(F.col("operation.first"), F.lit(False)))
-
-
-def log_count_metric(logs: DataFrame, size: str = "1 hour") -> DataFrame:
-    """Created machines per window, zone and project; repeated entries count once."""
-    rows = vm_creation_filter(logs).select(
-        "insert_id", window_start(F.col("ts"), size).alias("window_start"),
-        F.try_element_at(F.col("resource.labels"), F.lit("zone")).alias("zone"),
-        F.try_element_at(F.col("resource.labels"), F.lit("project_id")).alias("project_id"))
-    return rows.groupBy("window_start", "zone", "project_id").agg(F.count_distinct("insert_id").alias("count"))
+    parsed_lines = logs.where(F.startswith(text, F.lit(prefix))).select(
+        "ts", F.when(text.rlike(label_pattern), F.regexp_extract(text, label_pattern, 1)).alias(label),
+        F.when(text.rlike(value_pattern), F.regexp_extract(text, value_pattern, 1)).try_cast("double").alias("_value"))
+    return (parsed_lines.where(F.col(label).isNotNull() & F.col("_value").isNotNull())
+            .groupBy(label, window_start(F.col("ts"), size).alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("count"), F.min("_value").alias(f"min_{value}"), F.max("_value").alias(f"max_{value}"),
+                 F.avg("_value").alias(f"avg_{value}")))
+
+
+# First entries of operations that create compute instances.
+CREATED_MACHINES = """resource.type = 'gce_instance' AND operation.first
+    AND contains(lower(proto_payload.method_name), 'compute.instances.insert')"""
+MACHINE_LABELS = {"zone": "zone", "project_id": "project_id"}
+
+
+def log_count_metric(logs: DataFrame, size: str = "1 hour", where: str = CREATED_MACHINES,
+                     labels: Mapping[str, str] = MACHINE_LABELS) -> DataFrame:
+    """Entries that meet the condition per window and labels; repeated entries count once.
+
+    ``where`` is a SQL condition; ``labels`` maps result columns to the keys of resource labels.
+    """
+    columns = [F.try_element_at(F.col("resource.labels"), F.lit(key)).alias(name) for name, key in labels.items()]
+    rows = logs.where(F.expr(where)).select("insert_id", window_start(F.col("ts"), size).alias("window_start"), *columns)
+    return rows.groupBy("window_start", *labels).agg(F.count_distinct("insert_id").alias("count"))
 
 
 def container_lines(logs: DataFrame) -> DataFrame:
@@ -115,44 +118,56 @@ def container_lines(logs: DataFrame) -> DataFrame:
     )
 
 
-def extract_fields(logs: DataFrame) -> DataFrame:
-    """Typed columns from JSON log lines by path; a wrong type or bad base64 gives NULL."""
-    text = F.col("text_payload")
-    v = F.col("_v")
-    staged = logs.withColumn("_v", F.try_parse_json(text))
-    obj = v.isNotNull() & F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
+# Result columns with their path in the line and how they are read.
+LINE_FIELDS = {"level": ("$.level", "text"), "msg": ("$.msg", "text"), "batch_id": ("$.batch.id", "integer"),
+               "first_item": ("$.batch.items[0]", "integer"), "data": ("$.data", "base64")}
 
-    def typed_text(path: str) -> Column:
-        return F.when(_kind(v, path) == "STRING", F.try_variant_get(v, path, "string"))
 
-    def typed_int(path: str) -> Column:
-        return F.when(_kind(v, path).isin(*_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
+def extract_fields(logs: DataFrame, fields: Mapping[str, tuple[str, str]] = LINE_FIELDS, text: str = "text_payload",
+                   keep: Sequence[str] = ("insert_id",)) -> DataFrame:
+    """Typed columns from texts that are one JSON object, by path.
+
+    A field is read as ``text``, ``integer``, ``number``, ``boolean`` or ``base64`` (decoded, as UTF-8 text).
+    A missing path, another type or bad base64 gives NULL for that column only.
+    """
+    v = F.col("_v")
+
+    def column(path: str, kind: str) -> Column:
+        path = "$[0]" + path.removeprefix("$")
+        found = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        if kind == "integer":
+            return F.when(found.isin(*_INTEGER_TYPES), F.try_variant_get(v, path, "bigint"))
+        if kind == "number":
+            return F.when(is_number(found), F.try_variant_get(v, path, "double"))
+        if kind == "boolean":
+            return F.when(found == "BOOLEAN", F.try_variant_get(v, path, "boolean"))
+        value = F.when(found == "STRING", F.try_variant_get(v, path, "string"))
+        if kind == "text":
+            return value
+        decoded = F.try_to_binary(value, F.lit("base64"))
+        return F.when(F.is_valid_utf8(decoded), decoded.cast("string"))
 
-    raw = typed_text("$.data")
-    decoded = F.try_to_binary(raw, F.lit("base64"))
-    data = F.when(F.is_valid_utf8(decoded), decoded.cast("string"))
     # One-row generator: the object filter stays above it, so the JSON is parsed once per row.
-    fields = F.inline(F.array(F.struct(
-        F.coalesce(obj, F.lit(False)).alias("_obj"), typed_text("$.level").alias("level"),
-        typed_text("$.msg").alias("msg"), typed_int("$.batch.id").alias("batch_id"),
-        typed_int("$.batch.items[0]").alias("first_item"), data.alias("data"))))
-    return (staged.select("insert_id", fields).where(F.col("_obj"))
-            .select("insert_id", "level", "msg", "batch_id", "first_item", "data"))
-
-
-def _kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
-def flatten_records(roles: DataFrame) -> DataFrame:
-    """One row per role rule position and each api group, resource and verb of that rule."""
-    rules = roles.select("kind", "namespace", "role", F.posexplode("rules").alias("rule_pos", "rule"))
-    return (rules
-            .withColumn("api_group", F.explode("rule.api_groups"))
-            .withColumn("resource", F.explode("rule.resources"))
-            .withColumn("verb", F.explode("rule.verbs"))
-            .select("kind", "namespace", "role", F.col("rule_pos").cast("int"), "api_group", "resource", "verb",
-                    F.col("rule.resource_names").alias("resource_names")))
+    found = F.inline(F.array(F.struct(F.coalesce(is_object(F.col(text), v), F.lit(False)).alias("_is_object"),
+                                      *[column(*how).alias(name) for name, how in fields.items()])))
+    return logs.withColumn("_v", parsed(F.col(text))).select(*keep, found).where("_is_object").drop("_is_object")
+
+
+# Result columns with the array of a role's rule that each is taken from.
+RULE_ARRAYS = {"api_group": "api_groups", "resource": "resources", "verb": "verbs"}
+
+
+def flatten_records(records: DataFrame, array: str = "rules", each: Mapping[str, str] = RULE_ARRAYS, whole: Sequence[str] = ("resource_names",),
+                    position: str = "rule_pos", keep: Sequence[str] = ("kind", "namespace", "role")) -> DataFrame:
+    """One row per element of an array of structs and per combination of the elements of its own arrays.
+
+    ``each`` maps result columns to those inner arrays, ``whole`` names fields returned as they are, and
+    ``position`` the column with the element's place, from 0. Empty arrays give no rows.
+    """
+    rows = records.select(*keep, F.posexplode(array).alias("_at", "_element"))
+    for name, inner in each.items():
+        rows = rows.withColumn(name, F.explode(F.col("_element")[inner]))
+    return rows.select(*keep, F.col("_at").cast("int").alias(position), *each, *[F.col("_element")[c].alias(c) for c in whole])
 
 
 def dedup_entries(logs: DataFrame) -> DataFrame:

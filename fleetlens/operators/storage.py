@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 OBJECT_KEY = ("bucket", "name", "generation")
 
-# Storage classes the archive's class-change rule moves to NEARLINE.
-NEARLINE_SOURCES = ("STANDARD", "MULTI_REGIONAL", "DURABLE_REDUCED_AVAILABILITY")
-
 
 def distinct_objects(objects: DataFrame) -> DataFrame:
     """One row per object generation; repeated listing rows are exact copies."""
@@ -27,7 +22,8 @@ def _ts(t: str) -> Column:
     return F.to_timestamp(F.lit(t))
 
 
-def _held(df: DataFrame) -> Column:
+def on_hold() -> Column:
+    """Whether an object must not be deleted."""
     return F.coalesce(F.col("temporary_hold"), F.lit(False)) | F.coalesce(F.col("event_based_hold"), F.lit(False))
 
 
@@ -41,32 +37,12 @@ def storage_usage(objects: DataFrame, include_noncurrent: bool = False) -> DataF
     return g.select("bucket", (F.col("_gid") == 1).alias("is_total"), F.col("bytes").cast("bigint"), "objects")
 
 
-def lifecycle_actions(objects: DataFrame, as_of: str = "2025-04-11T00:00:00Z") -> DataFrame:
-    """The archive lifecycle plan: one action per generation, delete winning over a class change.
-
-    Rules (conditions ANDed): NEARLINE at 60 days for standard-like classes; delete live
-    NEARLINE at 90 days; delete noncurrent versions at 10 days. A hold blocks deletion only.
-    Nothing is deleted here; the plan is returned.
-    """
-    rows = distinct_objects(objects)
-    age = age_days(F.col("created_at"), _ts(as_of))
-    cls = F.col("storage_class")
-    to_nearline = (age >= 60) & F.coalesce(cls.isin(*NEARLINE_SOURCES), F.lit(False))
-    del_nearline = (age >= 90) & F.col("is_live") & F.coalesce(cls == "NEARLINE", F.lit(False))
-    del_noncurrent = (age >= 10) & ~F.col("is_live")
-    delete = (del_nearline | del_noncurrent) & ~_held(rows)
-    action = F.when(delete, F.lit("Delete")).when(to_nearline, F.lit("SetStorageClass"))
-    out = rows.select(*OBJECT_KEY, age.alias("age_days"), action.alias("action"))
-    return out.where(F.col("action").isNotNull()).withColumn(
-        "target_class", F.when(F.col("action") == "SetStorageClass", F.lit("NEARLINE")))
-
-
 def archive_lifecycle(objects: DataFrame, bucket: str = "iot-archive-0", as_of: str = "2025-04-11T00:00:00Z",
                       max_age_days: int = 1825) -> DataFrame:
     """Generations in the archive bucket past the five-year rule, not under a hold."""
     rows = distinct_objects(objects.where(F.col("bucket") == bucket))
     age = age_days(F.col("created_at"), _ts(as_of))
-    return (rows.where((age >= max_age_days) & ~_held(rows))
+    return (rows.where((age >= max_age_days) & ~on_hold())
             .select(*OBJECT_KEY, age.alias("age_days"), "size", "is_live"))
 
 
@@ -75,7 +51,7 @@ def retention_holds(objects: DataFrame, period_days: int = 1825, as_of: str = "2
     rows = distinct_objects(objects)
     release = F.col("created_at") + F.make_dt_interval(days=F.lit(period_days))
     return rows.select(*OBJECT_KEY, release.alias("release_at"),
-                       ((release > _ts(as_of)) | _held(rows)).alias("held"))
+                       ((release > _ts(as_of)) | on_hold()).alias("held"))
 
 
 def _versions(objects: DataFrame) -> DataFrame:
@@ -139,72 +115,3 @@ def scan_objects(spark: SparkSession, root: str, glob: str | None = None) -> Dat
 def _quote_regex(s: str) -> str:
     import re
     return re.escape(s)
-
-
-# Illustrative rate card (USD): per GB-day stored, per GB written, per GB retrieved from the
-# tier, per GB replicated to the paired region (geo-redundant only) and per GB of egress.
-# The replication transfer price of 0.02 per GB is the one quoted for geo-redundant storage.
-DEFAULT_PRICES: Sequence[tuple[str, str, str, str]] = (
-    ("HOT", "LRS", "storage", "0.000600"), ("HOT", "GRS", "storage", "0.001200"),
-    ("COOL", "LRS", "storage", "0.000330"), ("COOL", "GRS", "storage", "0.000660"),
-    ("ARCHIVE", "LRS", "storage", "0.000033"), ("ARCHIVE", "GRS", "storage", "0.000066"),
-    ("HOT", "LRS", "write", "0.000000"), ("HOT", "GRS", "write", "0.000000"),
-    ("COOL", "LRS", "write", "0.000100"), ("COOL", "GRS", "write", "0.000200"),
-    ("ARCHIVE", "LRS", "write", "0.000100"), ("ARCHIVE", "GRS", "write", "0.000200"),
-    ("HOT", "LRS", "retrieval", "0.000000"), ("HOT", "GRS", "retrieval", "0.000000"),
-    ("COOL", "LRS", "retrieval", "0.010000"), ("COOL", "GRS", "retrieval", "0.010000"),
-    ("ARCHIVE", "LRS", "retrieval", "0.020000"), ("ARCHIVE", "GRS", "retrieval", "0.020000"),
-    ("HOT", "GRS", "replication", "0.020000"), ("COOL", "GRS", "replication", "0.020000"),
-    ("ARCHIVE", "GRS", "replication", "0.020000"),
-    ("HOT", "LRS", "egress", "0.087000"), ("HOT", "GRS", "egress", "0.087000"),
-    ("COOL", "LRS", "egress", "0.087000"), ("COOL", "GRS", "egress", "0.087000"),
-    ("ARCHIVE", "LRS", "egress", "0.087000"), ("ARCHIVE", "GRS", "egress", "0.087000"),
-)
-
-
-def price_table(spark: SparkSession, prices: Sequence[tuple[str, str, str, str]] = DEFAULT_PRICES) -> DataFrame:
-    """The rate card as a small DataFrame (tier, redundancy, charge, unit_price DECIMAL(18,6))."""
-    return spark.createDataFrame(list(prices), "tier STRING, redundancy STRING, charge STRING, price STRING") \
-        .select("tier", "redundancy", "charge", F.col("price").cast("decimal(18,6)").alias("unit_price"))
-
-
-def storage_cost(ledger: DataFrame, prices: DataFrame, until: str | None = None, period: str = "month") -> DataFrame:
-    """Daily cost of a storage ledger per account, tier, redundancy and charge.
-
-    ``ledger``: account, day, tier, redundancy, written_gb, deleted_gb, restored_gb (decimals).
-    Movements are summed per day first (a hot account collapses map-side), every calendar day
-    from an account's first movement to ``until`` (default its last movement) is generated with
-    ``sequence``, and the stored volume is the running sum of writes minus deletes. Charges:
-    storage on the stored volume, write on writes, retrieval and egress on restores, replication
-    on writes of geo-redundant data. Amounts are exact decimals. Charges that the rate
-    card lacks are free, unless it has no price at all for a tier and redundancy: their cost is then null.
-    An account that deletes more than it wrote shows negative storage. Charges with zero quantity are dropped, and the result is summed per
-    ``period`` ('day' or 'month'): storage quantities are then GB-days.
-    """
-    dec = "decimal(18,3)"
-    keys = ["account", "tier", "redundancy"]
-    daily = ledger.groupBy(*keys, "day").agg(
-        F.sum(F.col("written_gb").cast(dec)).alias("written_gb"),
-        F.sum(F.col("deleted_gb").cast(dec)).alias("deleted_gb"),
-        F.sum(F.col("restored_gb").cast(dec)).alias("restored_gb"))
-    end = F.to_date(F.lit(until)) if until else F.max("day")
-    spans = daily.groupBy(*keys).agg(F.min("day").alias("d0"), end.alias("d1"))
-    calendar = spans.select(*keys, F.explode(F.sequence("d0", "d1")).alias("day"))
-    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = calendar.join(daily, keys + ["day"], "left").select(
-        *keys, "day",
-        *[F.coalesce(F.col(c), F.lit(0).cast(dec)).alias(c) for c in ("written_gb", "deleted_gb", "restored_gb")])
-    stored = filled.withColumn("stored_gb", F.sum(F.col("written_gb") - F.col("deleted_gb")).over(w))
-    usage = stored.select(*keys, "day", F.explode(F.array(
-        F.struct(F.lit("storage").alias("charge"), F.col("stored_gb").alias("gb")),
-        F.struct(F.lit("write").alias("charge"), F.col("written_gb").alias("gb")),
-        F.struct(F.lit("retrieval").alias("charge"), F.col("restored_gb").alias("gb")),
-        F.struct(F.lit("egress").alias("charge"), F.col("restored_gb").alias("gb")),
-        F.struct(F.lit("replication").alias("charge"), F.col("written_gb").alias("gb")))).alias("u"))
-    usage = usage.select(*keys, "day", "u.charge", "u.gb").where(F.col("gb") != 0)
-    known = prices.select("tier", "redundancy").distinct().withColumn("_known", F.lit(True))
-    priced = (usage.join(prices, ["tier", "redundancy", "charge"], "left").join(known, ["tier", "redundancy"], "left")
-              .where(F.col("unit_price").isNotNull() | F.col("_known").isNull()))
-    start = F.col("day") if period == "day" else F.trunc("day", "month")
-    return priced.groupBy(*keys, start.alias("period_start"), "charge", "unit_price").agg(
-        F.sum("gb").alias("quantity"), F.sum(F.col("gb") * F.col("unit_price")).cast("decimal(24,6)").alias("cost"))

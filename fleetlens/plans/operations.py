@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import capacity as cp
 from fleetlens.operators import health as hl
 from fleetlens.operators import mesh as ms
+from fleetlens.operators.incidents import DEFAULT_POLICIES, AlertPolicy
+from fleetlens.operators.incidents import metric_incidents as find_incidents
 from fleetlens.sources.tables import load
 
 
+def metric_incidents(spark: SparkSession, data_dir: str, policies: Sequence[AlertPolicy] = DEFAULT_POLICIES) -> DataFrame:
+    """Every incident of the configured alert policies, over log entries and monitoring samples."""
+    tables = {name: load(spark, data_dir, name) for name in {p.table for p in policies}}
+    return find_incidents(tables, policies)
+
+
 def classify_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backend and rewritten path of every logged request."""
     return ms.classify_routes(load(spark, data_dir, "mesh_requests"))

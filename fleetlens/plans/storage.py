@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import backup as bk
 from fleetlens.operators import documents as dc
+from fleetlens.operators import lifecycle as lc
 from fleetlens.operators import storage as st
 from fleetlens.operators import telemetry as tm
 from fleetlens.session import work_path
@@ -28,7 +30,7 @@ def storage_usage(spark: SparkSession, data_dir: str, include_noncurrent: bool =
 
 def lifecycle_actions(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Planned lifecycle actions of the archive rules."""
-    return st.lifecycle_actions(_objects(spark, data_dir), as_of)
+    return lc.lifecycle_actions(_objects(spark, data_dir), as_of)
 
 
 def archive_lifecycle(spark: SparkSession, data_dir: str, bucket: str = "iot-archive-0", as_of: str = AS_OF) -> DataFrame:
@@ -80,19 +82,23 @@ def encrypt_documents(spark: SparkSession, data_dir: str, key: bytes | None = No
         F.col("doc_id").cast("string"), "restored", F.sha2("restored", 256).eqNullSafe(F.col("digest")).alias("same"))
 
 
-def daily_movements(ledger: DataFrame) -> DataFrame:
-    """Ledger entries as written, deleted and restored volume; an entry that is repeated counts once."""
-    gb = F.col("gb").cast("decimal(18,3)")
-    moved = {"written_gb": "write", "deleted_gb": "delete", "restored_gb": "restore"}
-    return ledger.dropDuplicates(["entry_id"]).select(
-        "account", F.to_date("posted_at").alias("day"), "tier", "redundancy",
-        *[F.when(F.col("movement") == kind, gb).otherwise(0).cast("decimal(18,3)").alias(name) for name, kind in moved.items()])
+def _volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bk.daily_volumes(load(spark, data_dir, "storage_ledger"))
 
 
 def storage_cost(spark: SparkSession, data_dir: str, period: str = "month") -> DataFrame:
     """Cost statement of the storage ledger per account, tier, redundancy and charge."""
-    prices = load(spark, data_dir, "storage_prices").select("tier", "redundancy", "charge", F.col("price").cast("decimal(18,6)").alias("unit_price"))
-    return st.storage_cost(daily_movements(load(spark, data_dir, "storage_ledger")), prices, period=period)
+    return bk.storage_cost(_volumes(spark, data_dir), load(spark, data_dir, "storage_prices"), period)
+
+
+def storage_reservation_plan(spark: SparkSession, data_dir: str, block: int = 10_000) -> DataFrame:
+    """How much storage each account should reserve per year to pay least, and what it would pay on demand."""
+    return bk.reservation_plan(_volumes(spark, data_dir), load(spark, data_dir, "storage_prices"), block)
+
+
+def lifecycle_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each lifecycle policy would leave stored, month by month, over the coming year."""
+    return lc.lifecycle_projection(_objects(spark, data_dir))
 
 
 def export_billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,13 +109,13 @@ def export_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_billing_into(spark: SparkSession, costs: DataFrame, root: str) -> DataFrame:
     """Land daily billing rows (account, day, charge, cost) as a month-partitioned table and as CSV.
 
-    ``costs`` holds daily charges (``period_start`` is the day).
+    ``costs`` holds daily charges.
 
     Costs are summed per account, day and charge; the table is the system of record and the
     CSV export (one folder per run, header line) is for spreadsheet users. Returns the table.
     """
-    daily = costs.groupBy("account", F.col("period_start").alias("usage_date"), "charge").agg(
-        F.sum("cost").cast("decimal(24,6)").alias("cost"))
+    daily = costs.groupBy("account", F.col("day").alias("usage_date"), "charge").agg(
+        F.sum("cost").cast("decimal(38,6)").alias("cost"))
     daily = daily.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
     append_table(daily, f"{root}/table", ("usage_month",))
     table = spark.read.schema(daily.schema).parquet(f"{root}/table")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.operators.logs import container_lines, vm_creation_filter
+from fleetlens.operators.logs import CREATED_MACHINES, container_lines
 from fleetlens.schemas import schema_of
 from fleetlens.streaming.runner import read_stream, run_until_caught_up
 
@@ -26,9 +26,9 @@ def ingest_container_logs(spark: SparkSession, source: str, table: str, checkpoi
 
 
 def metric_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str, threshold: int = 2,
-                  size: str = "1 hour", lateness: str = "1 day", max_files_per_trigger: int | None = None
-                  ) -> DataFrame:
-    """Alert once per window whose count of created machines exceeds ``threshold``.
+                  size: str = "1 hour", lateness: str = "1 day", max_files_per_trigger: int | None = None,
+                  where: str = CREATED_MACHINES) -> DataFrame:
+    """Alert once per window in which more than ``threshold`` entries meet ``where``, a SQL condition.
 
     Repeated entries are dropped within the watermark, then counted per event-time window;
     in append mode each window is emitted once, with its final count, after the watermark
@@ -36,7 +36,7 @@ def metric_alerts(spark: SparkSession, source: str, sink: str, checkpoint: str,
     with the checkpoint.
     """
     logs = read_stream(spark, source, schema_of("log_entries"), max_files_per_trigger=max_files_per_trigger)
-    rows = vm_creation_filter(logs).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["insert_id"])
+    rows = logs.where(F.expr(where)).withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["insert_id"])
     counts = rows.groupBy(F.window("ts", size).alias("w")).agg(F.count(F.lit(1)).alias("count"))
     alerts = counts.where(F.col("count") > threshold).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")

@@ -7,8 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators import capacity, governance, network, storage, telemetry
-from fleetlens.plans import logs, storage as storage_jobs, telemetry as telemetry_jobs
+from fleetlens.operators import backup, capacity, governance, network, telemetry
+from fleetlens.plans import logs, telemetry as telemetry_jobs
 from fleetlens.schemas import schema_of
 from fleetlens.streaming import telemetry as streams
 
@@ -73,14 +73,16 @@ def test_equal_address_in_a_peered_network_is_reached(spark):
 
 def test_storage_cost_by_hand(spark):
     ledger = spark.sql("""select * from values
-        (1L, timestamp'2025-01-01 08:00:00', 'x', 'HOT', 'LRS', 'write', 10L), (1L, timestamp'2025-01-01 08:00:00', 'x', 'HOT', 'LRS', 'write', 10L),
-        (2L, timestamp'2025-01-03 08:00:00', 'x', 'HOT', 'LRS', 'delete', 4L), (3L, timestamp'2025-01-03 09:00:00', 'x', 'HOT', 'LRS', 'restore', 5L),
-        (4L, timestamp'2025-01-03 09:00:00', 'y', 'ODD', 'LRS', 'write', 5L)
+        (1L, timestamp'2025-01-30 08:00:00', 'x', 'HOT', 'LRS', 'write', 10L), (1L, timestamp'2025-01-30 08:00:00', 'x', 'HOT', 'LRS', 'write', 10L),
+        (2L, timestamp'2025-02-01 08:00:00', 'x', 'HOT', 'LRS', 'delete', 4L), (3L, timestamp'2025-02-01 09:00:00', 'x', 'HOT', 'LRS', 'restore', 5L),
+        (4L, timestamp'2025-02-01 09:00:00', 'y', 'ODD', 'LRS', 'write', 5L), (5L, timestamp'2025-02-03 00:00:00', 'x', 'HOT', 'LRS', 'write', 9L)
         as t(entry_id, posted_at, account, tier, redundancy, movement, gb)""")
-    prices = spark.createDataFrame([("HOT", "LRS", "storage", Decimal("0.5")), ("HOT", "LRS", "egress", Decimal("2"))], "tier string, redundancy string, charge string, unit_price decimal(18,6)")
-    rows = {(r.account, r.charge): (r.quantity, r.cost) for r in storage.storage_cost(storage_jobs.daily_movements(ledger), prices).collect()}
-    assert rows[("x", "storage")] == (26, 13) and rows[("x", "egress")] == (5, 10)
-    assert ("x", "write") not in rows and rows[("y", "storage")] == (5, None)
+    prices = spark.createDataFrame([("HOT", "LRS", "storage", Decimal("0.5")), ("HOT", "LRS", "egress", Decimal("2"))], "tier string, redundancy string, charge string, price decimal(10,6)")
+    volumes = backup.daily_volumes(ledger, "2025-02-03")
+    rows = {(r.account, str(r.month), r.charge): (r.quantity, r.cost) for r in backup.storage_cost(volumes, prices).collect()}
+    jan, feb = "2025-01-01", "2025-02-01"
+    assert rows == {("x", jan, "storage"): (20, 10), ("x", feb, "storage"): (12, 6), ("x", jan, "replication"): (10, None), ("x", feb, "egress"): (5, 10),
+                    ("x", feb, "retrieval"): (5, None), ("y", feb, "storage"): (10, None), ("y", feb, "replication"): (5, None)}
 
 
 def test_broker_settings_reach_the_reader(monkeypatch, spark):
