@@ -38,6 +38,12 @@ def parsed(payload: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_LAST}"]')))
 
 
+def whole_value(text: Column) -> Column:
+    """The value of a text that is exactly one JSON value, as VARIANT; NULL for any other text."""
+    v = parsed(text)
+    return F.when(F.try_variant_get(v, "$[1]", "string") == _LAST, F.try_variant_get(v, "$[0]", "variant"))
+
+
 def json_type(v: Column, field: str) -> Column:
     """Type name of one top-level field: NULL when absent, 'VOID' for JSON null, else e.g. STRING."""
     return F.schema_of_variant(F.try_variant_get(v, f"$[0].{field}", "variant"))
