@@ -3,7 +3,8 @@
 A table cuts the space into cells by a few random projections, each rounded down to a multiple of a
 width. A query visits cells in the order of the estimated probability that a neighbour of typical
 closeness lies there, until the tables together are likely enough to have met it; all vectors of
-the visited cells are then ranked by their exact cosine.
+the visited cells are then ranked by their exact cosine. Queries whose neighbours turn out to be less
+close than that search once more, as far as the closeness that they found asks for.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from fleetlens.llm.tables import landed, read_table
 from fleetlens.llm.vectors import as_matrix, usable
 
 BLOCK = 8_192
+# Neighbours may be less close than expected by this much before a query searches again, and at worst as close as the second.
+SLACK, LEAST_COSINE = 0.05, 0.05
 _ERF = np.vectorize(erf, otypes=[float])
 
 
@@ -52,8 +55,8 @@ class Cells:
         """The cell of each vector in each table."""
         return self.codes(np.clip(np.floor(self.places(unit) / self.width), -self.reach, self.reach).astype(np.int64))
 
-    def probes(self, unit: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
-        """For each table and vector the cells to visit, most promising first."""
+    def probes(self, unit: np.ndarray, cosine: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """For each table and vector the cells to visit for neighbours of the given closeness, most promising first."""
         reach, k = self.reach, self.directions.shape[2]
         steps = np.arange(-reach, reach + 1)
         edges = np.concatenate([[-np.inf], steps[1:] * self.width, [np.inf]])
@@ -61,9 +64,9 @@ class Cells:
         codes = self.codes(steps[grid])
         lengths = np.linalg.norm(self.directions, axis=1) / self.directions.shape[1] ** 0.5
         for table, place in enumerate(self.places(unit)):
-            mean = (place - self.offsets[table]) * self.cosine + self.offsets[table]
-            spread = lengths[table] * (1 - self.cosine ** 2) ** 0.5 * 2 ** 0.5
-            upto = 0.5 * _ERF((edges - mean[:, :, None]) / spread[:, None])
+            mean = (place - self.offsets[table]) * cosine[:, None] + self.offsets[table]
+            spread = lengths[table] * (2 - 2 * cosine[:, None] ** 2) ** 0.5
+            upto = 0.5 * _ERF((edges - mean[:, :, None]) / spread[:, :, None])
             inside = np.diff(upto, axis=2)
             for i, one in enumerate(inside):
                 chance = np.prod(one[np.arange(k), grid], axis=1)
@@ -140,17 +143,39 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
         for batch in batches:
             if batch.num_rows:
                 x = as_matrix(batch.column("embedding"))
-                for table, i, codes in cells.probes(x / np.linalg.norm(x, axis=1)[:, None]):
-                    own = batch.slice(i, 1)
+                cosine = batch.column("cosine").to_numpy()
+                for table, i, codes in cells.probes(x / np.linalg.norm(x, axis=1)[:, None], cosine):
+                    own = batch.slice(i, 1).drop_columns("cosine")
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([table], pa.int32()), pa.array([codes], pa.list_(pa.int64())), *own.columns], names=["table", "cells", *own.schema.names])
 
     placed = items.select("first_id", "ids", "embedding").mapInArrow(place, "table int, cell long, first_id long, ids array<long>, embedding array<float>")
     asked = queries.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("query_id"), F.col("embedding").cast("array<float>").alias("embedding"))
-    visits = (asked.mapInArrow(visit, "table int, cells array<long>, query_id long, embedding array<float>")
-              .withColumn("cell", F.explode("cells")).drop("cells"))
 
-    # Vectors and queries of a cell are both cut into blocks, and each pair of blocks is a task of its own.
+    def search(wanted: DataFrame) -> DataFrame:
+        visits = (wanted.mapInArrow(visit, "table int, cells array<long>, query_id long, embedding array<float>")
+                  .withColumn("cell", F.explode("cells")).drop("cells"))
+        return _best(_rank_visits(placed, visits, neighbours), neighbours)
+
+    first = landed(search(asked.withColumn("cosine", F.lit(cells.cosine))), "neighbours")
+    reached = first.groupBy("query_id").agg(F.min("score").alias("last"), F.count("*").alias("n"))
+    closeness = F.when(F.col("n") == neighbours, F.greatest("last", F.lit(LEAST_COSINE))).otherwise(LEAST_COSINE)
+    further = (asked.join(reached, "query_id", "left").withColumn("cosine", F.coalesce(closeness, F.lit(LEAST_COSINE)))
+               .where(F.col("cosine") < cells.cosine - SLACK).select("query_id", "embedding", "cosine"))
+    found = first.drop("rank").unionByName(search(further).drop("rank")).distinct()
+    return _best(found, neighbours).select("query_id", "rank", "vec_id", "score")
+
+
+def _best(found: DataFrame, neighbours: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", place).where(F.col("rank") <= neighbours)
+
+
+def _rank_visits(placed: DataFrame, visits: DataFrame, neighbours: int) -> DataFrame:
+    """The nearest vectors in all cells that each query visits.
+
+    Vectors and queries of a cell are both cut into blocks, and each pair of blocks is a task of its own.
+    """
     blocks, every = F.ceil(F.count("*") / BLOCK).cast("int"), lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     sizes = landed(placed.groupBy("table", "cell").agg(blocks.alias("blocks"))
                    .join(visits.groupBy("table", "cell").agg(blocks.alias("parts")), ["table", "cell"]), "cells")
@@ -159,10 +184,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = 5, recall:
     asked_in = (visits.join(sizes, ["table", "cell"]).withColumn("part", F.pmod(F.xxhash64("query_id"), F.col("parts")).cast("int"))
                 .withColumn("block", every("blocks")).drop("blocks", "parts"))
     keys = ["table", "cell", "block", "part"]
-    found = (items_in.groupBy(*keys).cogroup(asked_in.groupBy(*keys))
-             .applyInArrow(_rank_cell(neighbours), "query_id long, vec_id long, score double").distinct())
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", best).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
+    return (items_in.groupBy(*keys).cogroup(asked_in.groupBy(*keys))
+            .applyInArrow(_rank_cell(neighbours), "query_id long, vec_id long, score double").distinct())
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 50) -> DataFrame:

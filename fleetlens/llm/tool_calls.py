@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.functions.readings import whole_value
 from fleetlens.llm.tables import landed
 
 # Names of argument types and the SQL types that Spark reports for such JSON values.
@@ -16,8 +17,8 @@ _JSON_TYPES = {"string": "STRING", "boolean": "BOOLEAN", "integer": "BIGINT", "n
 
 
 def canonical_json(text: Column) -> Column:
-    """JSON text with keys in order and no spare white space; null if it is not valid JSON."""
-    return F.to_json(F.try_parse_json(text))
+    """JSON text with keys in order and no spare white space; null if it is not one valid JSON value."""
+    return F.to_json(whole_value(text))
 
 
 def _steps(calls: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         latest = steps.groupBy(*keys).agg(F.max("step").alias("known"), F.max("cycle").alias("cycle"))
         linked = (linked.join(latest, keys, "left").withColumn("cycle", F.coalesce("cycle", F.lit(False)))
                   .withColumn("step", F.when(~F.col("cycle"), F.coalesce("known", F.lit(0)))))
-    parsed = F.try_parse_json("arguments")
+    parsed = whole_value(F.col("arguments"))
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     given = F.when(is_object, parsed.cast("map<string,variant>"))
     none = F.array().cast("array<string>")

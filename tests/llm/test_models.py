@@ -93,18 +93,21 @@ def test_pairs_seen_once_keep_a_probability_of_their_own(spark):
 
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, "c", 1, "add", '{"y": 2, "x": 1}', ["b"]), (1, "b", 3, "add", '{"x": "one"}', ["a", "gone"]), (1, "a", 5, "add", '{"x": 1, "z": [1,  2]}', []),
-             (1, "p", 6, "add", '{"x": 1}', ["q"]), (1, "q", 7, "nothing", "{broken", ["p"]), (2, None, 1, "add", None, None)]
+             (1, "p", 6, "add", '{"x": 1}', ["q"]), (1, "q", 7, "nothing", "{broken", ["p"]), (2, None, 1, "add", None, None),
+             (3, "twice", 1, "add", '{"x": 1} {"x": 2}', [])]
     results = [(1, "a", 6, "3"), (1, "a", 9, "later"), (1, "c", 8, 'say "x"'), (1, "lost", 9, "5")]
     tools = spark.createDataFrame([("add", [("x", "integer", True), ("y", "integer", False)])], "name string, parameters array<struct<name: string, type: string, required: boolean>>")
     found = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string, after array<string>"),
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), tools).collect()
     rows = {r.call_id: r for r in found}
-    assert len(found) == 7
+    assert len(found) == 8
     assert [rows[k].step for k in "abcpq"] == [0, 1, 2, None, None]
     assert rows["c"].message == '{"arguments":{"x":1,"y":2},"id":"c","name":"add","result":"say \\"x\\""}'
     assert rows["a"].problems == ["unknown z"] and json.loads(rows["a"].message)["result"] == "3"
     assert rows["b"].problems == ["x is not integer", "no result"]
     assert rows["q"].problems == ["unknown tool", "waits for itself", "no result"]
     assert json.loads(rows["q"].message)["arguments"] == "{broken"
+    assert rows["twice"].problems == ["arguments are not a JSON object", "no result"]
+    assert json.loads(rows["twice"].message)["arguments"] == '{"x": 1} {"x": 2}'
     assert rows["lost"].problems == ["no call"] and rows[None].problems == ["arguments are not a JSON object", "no result"]

@@ -116,6 +116,21 @@ def test_nearest_vectors_reach_recall(spark):
     assert hits / total >= 0.9
 
 
+def test_lonely_vectors_find_their_neighbours_too(spark):
+    # Three quarters of these made-up vectors stand in close clusters, so that neighbours are expected to be close.
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(50, 32))
+    x = np.concatenate([centres.repeat(24, axis=0) + 0.15 * rng.normal(size=(1_200, 32)), rng.normal(size=(400, 32))]).astype("f4")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = {}
+    for r in nearest.nearest(table, table.where("vec_id % 10 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    for part in (range(0, 1_200, 10), range(1_200, 1_600, 10)):
+        hits = sum(len(found[q] & set(np.argsort(-(unit @ unit[q]))[1:6].tolist())) for q in part)
+        assert hits / (5 * len(part)) >= 0.9
+
+
 def test_blocks_bound_the_queries_of_a_cell(spark, monkeypatch):
     table = spark.createDataFrame(_rows(), "vec_id long, embedding array<float>, label int")
     want = sorted(map(tuple, nearest.nearest(table, table).collect()))
