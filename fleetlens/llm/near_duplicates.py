@@ -61,7 +61,7 @@ def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
-            for texts in slices(batch.column(1), 1 << 20):
+            for texts in slices(batch.column(1), 1 << 18):
                 words, counts = word_hashes(texts)
                 sizes, keys, sketches = [], [], []
                 for own in np.split(words, np.cumsum(counts)[:-1]):

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.session import work_path
 
 
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in batches of a few megabytes, however long they are; only memory depends on it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of ``data_dir``; any file system that Spark reads will do."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -17,6 +26,7 @@ def landed(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: what was computed survives the loss of executors and is computed once.
     """
+    bound_batches(df.sparkSession)
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
