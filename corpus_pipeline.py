@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import byte_bpe, language_id, mixing, near_duplicates
-from fleetlens.llm.tables import landed, read_table
+from fleetlens.llm.tables import bound_batches, landed, read_table
 
 # A text has a clear language if that language is so many times as likely as a guess.
 LEAST_LIFT = 1.4
@@ -21,6 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents without a language get the one that was identified. At least one document must have both
     a text and a language, since the languages are learnt from them.
     """
+    bound_batches(spark)
     model = language_id.fit(docs)
     if model is None:
         if docs.isEmpty():
@@ -54,6 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document."""
+    bound_batches(spark)
     ids = byte_bpe.encode(F.col("text"), byte_bpe.rank_file_or_default(None))
     return docs.select("doc_id", "lang", "source", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids").cast("long"))
 
