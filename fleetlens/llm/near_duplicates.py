@@ -81,20 +81,57 @@ def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(rows, schema)
 
 
-def _link_block(percent: int):
-    """Links that join the documents of one block, a spanning forest of them at most.
+def _sketched(table: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """A block with each id once, in ascending order, and its ids, set sizes and registers."""
+    ids, first = np.unique(table.column("doc_id").to_numpy(), return_index=True)
+    table = table.take(pa.array(first))
+    regs = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
+    return table, ids, table.column("n_shingles").to_numpy().astype(np.float64), regs
+
 
-    In a block of several parts, only documents of different parts are compared.
+def _likely_pairs(table: pa.Table, sizes: np.ndarray, regs: np.ndarray, percent: int) -> np.ndarray:
+    """Estimated similarity and both places of the pairs in a block that may be links between different roots.
+
+    In a block of several parts, only documents of different parts are paired.
     """
+    root, part = table.column("root").to_numpy(), table.column("part").to_numpy()
+    whole, near = (part == part[0]).all(), [np.zeros((4, 0), np.int64)]
+    for i in range(len(sizes) - 1):
+        low, high = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
+        j = i + 1 + np.flatnonzero((root[i + 1:] != root[i]) & (whole | (part[i + 1:] != part[i])) & (100 * low >= percent * high))
+        above, below = (regs[i] > regs[j]).sum(axis=1), (regs[i] < regs[j]).sum(axis=1)
+        agree = REGISTERS - above - below >= REGISTERS // 3
+        near.append(np.stack([np.full(agree.sum(), i), j[agree], above[agree], below[agree]]))
+    near, pairs = np.concatenate(near, axis=1), [np.zeros((3, 0))]
+    for k in range(0, near.shape[1], 4096):
+        i, j, above, below = near[:, k:k + 4096]
+        estimate = similarity(above, below, sizes[i], sizes[j])
+        pairs.append(np.stack([estimate, i, j])[:, estimate >= percent / 100 - 0.25])
+    return np.concatenate(pairs, axis=1)
+
+
+def _closest_earlier(table: pa.Table) -> pa.Table:
+    """For each document of a block, the one with a smaller id whose sketch agrees with its own in most registers."""
+    _, ids, _, regs = _sketched(table)
+    agree = [(regs[:i] == regs[i]).sum(axis=1) for i in range(1, len(ids))]
+    return pa.table({"doc_id": pa.array(ids[1:], pa.int64()), "near": pa.array([ids[a.argmax()] for a in agree], pa.int64()),
+                     "agree": pa.array([a.max() for a in agree], pa.int64())})
+
+
+def _undecided(percent: int):
+    """The documents of a block that may be linked to one with a different root."""
+    def find(table: pa.Table) -> pa.Table:
+        table, _, sizes, regs = _sketched(table)
+        _, i, j = _likely_pairs(table, sizes, regs, percent)
+        return table.take(pa.array(np.union1d(i, j).astype(np.int64))).select(["key", "block", "doc_id", "root", "part", "n_shingles", "sketch"])
+
+    return find
+
+
+def _link_block(percent: int):
+    """Links that join the documents of one block, a spanning forest of them at most, confirmed on full sets."""
     def link(table: pa.Table) -> pa.Table:
-        ids = table.column("doc_id").to_numpy()
-        _, first = np.unique(ids, return_index=True)
-        table = table.take(pa.array(first))
-        ids = table.column("doc_id").to_numpy()
-        sizes = table.column("n_shingles").to_numpy().astype(np.float64)
-        regs = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(ids), REGISTERS)
-        known, part = table.column("root").to_numpy(), table.column("part").to_numpy()
-        whole = (part == part[0]).all()
+        table, ids, sizes, regs = _sketched(table)
         texts, sets = table.column("text"), {}
 
         def of(i: int) -> np.ndarray:
@@ -102,7 +139,7 @@ def _link_block(percent: int):
                 sets[i] = shingles(word_hashes(texts.slice(i, 1).combine_chunks())[0])
             return sets[i]
 
-        _, group = np.unique(known, return_inverse=True)
+        _, group = np.unique(table.column("root").to_numpy(), return_inverse=True)
         up = list(range(group.max() + 1))
 
         def top(i: int) -> int:
@@ -110,20 +147,8 @@ def _link_block(percent: int):
                 up[i] = i = up[up[i]]
             return i
 
-        near = [np.zeros((4, 0), np.int64)]
-        for i in range(len(ids) - 1):
-            above, below = (regs[i] > regs[i + 1:]).sum(axis=1), (regs[i] < regs[i + 1:]).sum(axis=1)
-            low, high = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
-            j = np.flatnonzero((group[i + 1:] != group[i]) & (whole | (part[i + 1:] != part[i])) & (REGISTERS - above - below >= REGISTERS // 3) & (100 * low >= percent * high))
-            if len(j):
-                near.append(np.stack([np.full(len(j), i), j + i + 1, above[j], below[j]]))
-        near, pairs = np.concatenate(near, axis=1), []
-        for k in range(0, near.shape[1], 4096):
-            i, j, above, below = near[:, k:k + 4096]
-            estimate = similarity(above, below, sizes[i], sizes[j])
-            pairs += [p for p in zip(estimate.tolist(), i.tolist(), j.tolist()) if p[0] >= percent / 100 - 0.25]
-        links = []
-        for _, i, j in sorted(pairs, key=lambda p: -p[0]):
+        links, pairs = [], _likely_pairs(table, sizes, regs, percent)
+        for i, j in pairs[1:, np.argsort(-pairs[0], kind="stable")].astype(np.int64).T.tolist():
             a, b = top(group[i]), top(group[j])
             if a == b:
                 continue
@@ -145,14 +170,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     that repeat an id count as one document. Other columns are ignored.
 
     Only links that join groups are looked for, so a large group of copies costs about as much as its
-    number of texts. Buckets of more than ``BLOCK`` texts are cut into blocks that share one text. The
-    texts which stay apart from the bucket's main group are then cut into blocks of their own, and each
-    of these is compared with every block of the bucket, one pair of blocks at a time.
+    number of texts. Each text is first compared with the closest earlier one that its sketch meets in
+    any bucket; that joins most groups. Then buckets are compared for links between different groups:
+    sketches first, and texts only where their sketches leave a link possible.
+
+    Buckets of more than ``BLOCK`` texts are cut into blocks that share one text. The texts which stay
+    apart from the bucket's main group are then cut into blocks of their own, and each of these is
+    compared with every block of the bucket, one pair of blocks at a time.
     """
     sketches = landed(sketch(docs, id_col, text_col), "sketches")
     copies = landed(sketches.where("n_shingles > 0").groupBy("text_key", "n_shingles").agg(F.min("doc_id").alias("first_id")), "copies")
     alone = landed(sketches.join(copies.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi"), "sketches")
-    banded = alone.select("doc_id", F.explode(band_keys(F.col("sketch"))).alias("key"))
+    banded = alone.select("doc_id", F.explode(band_keys(F.col("sketch")).cast("array<long>")).alias("key"))
     # Bands that gather the same texts are one bucket.
     buckets = (banded.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("hub"), F.bit_xor(F.xxhash64("doc_id")).alias("members"))
                .where("n > 1").groupBy("n", "hub", "members").agg(F.min("key").alias("key")))
@@ -165,19 +194,30 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
     every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
     # Only texts that meet others in a bucket are read again, once; Spark sees how few their ids are.
     wanted = landed(members.select("doc_id").distinct(), "candidate-ids")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).join(wanted, "doc_id")
-    facts = alone.select("doc_id", "n_shingles", "sketch").join(wanted, "doc_id")
-    candidates = landed(texts.join(facts, "doc_id"), "candidates")
+    texts = landed(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+                   .join(wanted, "doc_id"), "candidates")
+    facts = landed(alone.select("doc_id", "n_shingles", "sketch").join(wanted, "doc_id"), "candidate-sketches")
+
+    def confirmed(placed: DataFrame) -> DataFrame:
+        return landed(placed.join(texts, "doc_id").groupBy("key", "block").applyInArrow(_link_block(percent), "a long, b long"), "near-links")
 
     def links(placed: DataFrame) -> DataFrame:
-        return (placed.join(candidates, "doc_id").groupBy("key", "block")
-                .applyInArrow(_link_block(percent), "a long, b long"))
+        schema = "key long, block long, doc_id long, root long, part long, n_shingles long, sketch binary"
+        return confirmed(landed(placed.join(facts, "doc_id").groupBy("key", "block").applyInArrow(_undecided(percent), schema), "undecided"))
 
     hubs = members.where("doc_id = hub and n > 1")
-    placed = (members.where("doc_id != hub").select("key", spread(blocks).alias("block"), "doc_id", F.col("doc_id").alias("root"))
-              .unionByName(hubs.select("key", every.alias("block"), "doc_id", F.col("doc_id").alias("root"))))
-    found = landed(links(placed.withColumn("part", F.lit(0).cast("long"))), "near-links")
-    groups = components(found)
+    placed = (members.where("doc_id != hub").select("key", spread(blocks).alias("block"), "doc_id")
+              .unionByName(hubs.select("key", every.alias("block"), "doc_id")))
+    closest = landed(placed.join(facts, "doc_id").groupBy("key", "block").applyInArrow(_closest_earlier, "doc_id long, near long, agree long")
+                     .groupBy("doc_id").agg(F.max_by("near", F.struct("agree", -F.col("near"))).alias("key")), "closest")
+    # A text that is the closest of many meets them in blocks.
+    followers = (closest.join(closest.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "key")
+                 .select("key", spread(F.col("blocks")).alias("block"), "doc_id", F.lit(1).cast("long").alias("part")))
+    pairs = followers.unionByName(followers.select("key", "block", F.col("key").alias("doc_id"), F.lit(0).cast("long").alias("part")).distinct())
+    found = confirmed(pairs.withColumn("root", F.col("doc_id")).join(facts, "doc_id"))
+    rooted = placed.join(components(found).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    more = links(rooted.withColumn("root", F.coalesce("root", "doc_id")).withColumn("part", F.lit(0).cast("long")))
+    groups = components(found.unionByName(more))
     large = members.where(F.col("n") > BLOCK)
     if large.limit(1).count():
         rooted = landed(large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -191,7 +231,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
         met = F.explode(F.sequence(F.when(apart, F.lit(0)).otherwise(F.col("mains")), total - 1))
         placed = (rooted.join(main, "key").select("key", "doc_id", "root", part.alias("part"), total.alias("total"), met.alias("met"))
                   .select("key", (F.least("part", "met") * F.col("total") + F.greatest("part", "met")).alias("block"), "doc_id", "root", "part"))
-        more = landed(links(placed), "near-links")
+        more = links(placed)
         if more.limit(1).count():
             groups = components(groups.toDF("a", "b").unionByName(more))
     first = copies.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
