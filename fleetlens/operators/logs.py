@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.readings import is_number, is_object, parsed
@@ -212,3 +212,17 @@ def container_error_summary(logs: DataFrame) -> DataFrame:
         F.try_element_at(F.col("resource.labels"), F.lit("pod_name")).alias("pod")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(err).alias("errors"))
 
+
+
+def resource_changes(exported: DataFrame) -> DataFrame:
+    """Who changed each resource, in order: exported audit entries numbered per resource by time, then id.
+
+    ``previous_principal`` made the change before. Repeated entries count once; failed calls are listed too.
+    """
+    call = F.col("proto_payload")
+    entries = (exported.where(call.resource_name.isNotNull())
+               .select(call.resource_name.alias("resource_name"), "insert_id", "sink", "ts", "severity", call.principal.alias("principal"),
+                       call.method_name.alias("method_name"), call.status_code.alias("status_code")).dropDuplicates(["insert_id"]))
+    order = Window.partitionBy("resource_name").orderBy("ts", "insert_id")
+    return entries.select("resource_name", F.row_number().over(order).cast("long").alias("change"), *entries.columns[1:],
+                          F.lag("principal").over(order).alias("previous_principal"))

@@ -53,6 +53,13 @@ def read_exported_logs(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ROUTED_SCHEMA).options(**EXPORT_OPTIONS).json(path)
 
 
+def resource_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export whole audit entries and rebuild from the files who changed each machine and bucket, in order."""
+    path = work_path(spark, "audit-export")
+    export_logs(_logs(spark, data_dir), path)
+    return lg.resource_changes(read_exported_logs(spark, path))
+
+
 def log_value_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-device temperature series parsed from the pipeline's logged minute averages."""
     return lg.log_value_metric(_logs(spark, data_dir))

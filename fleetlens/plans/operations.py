@@ -11,6 +11,7 @@ from fleetlens.operators import health as hl
 from fleetlens.operators import mesh as ms
 from fleetlens.operators.incidents import DEFAULT_POLICIES, AlertPolicy
 from fleetlens.operators.incidents import metric_incidents as find_incidents
+from fleetlens.operators.load_forecast import forecast_load as predict_load
 from fleetlens.sources.tables import load
 
 
@@ -61,6 +62,11 @@ def stabilize_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return cp.stabilize_capacity(cp.capacity_from_utilization(load(spark, data_dir, "metric_samples")))
 
 
+def forecast_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected publish rate of each worker group in its next hour, and the instances it needs."""
+    return predict_load(load(spark, data_dir, "metric_samples"))
+
+
 def machine_metric_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute averages per replica and metric."""
     return cp.machine_metric_windows(load(spark, data_dir, "metric_samples"))
