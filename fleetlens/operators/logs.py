@@ -201,17 +201,20 @@ def principal_activity(logs: DataFrame) -> DataFrame:
         F.count_distinct("proto_payload.method_name").alias("methods"))
 
 
+def is_error_line() -> Column:
+    """Container lines that report an error, by severity or by their text."""
+    return (F.coalesce(F.upper("severity") == "ERROR", F.lit(False))
+            | F.coalesce(F.startswith(F.col("text_payload"), F.lit("panic:")), F.lit(False)))
+
+
 def container_error_summary(logs: DataFrame) -> DataFrame:
     """Per UTC hour, namespace and pod: container lines and error lines."""
     rows = dedup_entries(logs.where(F.col("resource.type") == "k8s_container"))
-    err = (F.coalesce(F.upper("severity") == "ERROR", F.lit(False))
-           | F.coalesce(F.startswith(F.col("text_payload"), F.lit("panic:")), F.lit(False)))
     return rows.groupBy(
         F.date_trunc("hour", "ts").alias("hour"),
         F.try_element_at(F.col("resource.labels"), F.lit("namespace_name")).alias("namespace"),
         F.try_element_at(F.col("resource.labels"), F.lit("pod_name")).alias("pod")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(err).alias("errors"))
-
+        F.count(F.lit(1)).alias("lines"), F.count_if(is_error_line()).alias("errors"))
 
 
 def resource_changes(exported: DataFrame) -> DataFrame:

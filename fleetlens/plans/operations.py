@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import capacity as cp
 from fleetlens.operators import health as hl
 from fleetlens.operators import mesh as ms
+from fleetlens.operators.autoscaling import DEFAULT_POLICIES as SCALING_POLICIES
+from fleetlens.operators.autoscaling import ScalingPolicy
+from fleetlens.operators.autoscaling import compare_autoscaling as replay_policies
 from fleetlens.operators.incidents import DEFAULT_POLICIES, AlertPolicy
 from fleetlens.operators.incidents import metric_incidents as find_incidents
 from fleetlens.operators.load_forecast import forecast_load as predict_load
+from fleetlens.operators.outages import outage_context as surroundings
 from fleetlens.sources.tables import load
 
 
@@ -82,6 +86,16 @@ def unhealthy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return hl.unhealthy_periods(load(spark, data_dir, "health_probes"))
 
 
+def outage_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was changed before each outage, what else was down, and which errors followed."""
+    return surroundings(load(spark, data_dir, "health_probes"), load(spark, data_dir, "log_entries"))
+
+
+def compare_autoscaling(spark: SparkSession, data_dir: str, policies: Sequence[ScalingPolicy] = SCALING_POLICIES) -> DataFrame:
+    """Waiting messages and machine time of each worker group under each scaling policy."""
+    return replay_policies(load(spark, data_dir, "metric_samples"), policies)
+
+
 def backend_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily probe pass rate per backend."""
     return hl.backend_availability(load(spark, data_dir, "health_probes"))
