@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.readings import epoch_to_timestamp
 from fleetlens.schemas import ARCHIVE_DDL
+from fleetlens.sources.sinks import is_mounted, write_lines
 
 
 def write_archive(rows: DataFrame, path: str, spread: int = 1) -> None:
@@ -17,11 +20,13 @@ def write_archive(rows: DataFrame, path: str, spread: int = 1) -> None:
     not by the data volume; ``spread`` > 1 splits each window over that many tasks by a hash of
     the record for fleets whose minute would not fit one task.
     """
+    lines = rows.select("event_date", "label", F.col("record").alias("value"))
+    if is_mounted(path):
+        return write_lines(lines, path, ("event_date", "label"), uuid.uuid4().hex, spread)
     keys = [F.col("event_date"), F.col("label")]
     if spread > 1:
-        keys.append(F.pmod(F.xxhash64("record"), F.lit(spread)))
-    (rows.repartition(*keys)
-     .select("event_date", "label", F.col("record").alias("value"))
+        keys.append(F.pmod(F.xxhash64("value"), F.lit(spread)))
+    (lines.repartition(*keys)
      .write.mode("append").partitionBy("event_date", "label").text(path))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators import daily, retention
 from fleetlens.operators import telemetry as tm
 from fleetlens.schemas import schema_of
+from fleetlens.sources import archive, sinks
 from fleetlens.sources.tables import load
 from fleetlens.streaming import live
 from fleetlens.streaming import telemetry as stl
@@ -131,3 +132,26 @@ def test_daily_runs_correct_earlier_windows(spark, small_dir):
     for again in (None, dates[2:5]):
         assert sorted(map(tuple, daily.run_days(spark, messages, root, again).collect())) == before
     rows_equal(daily.daily_averages(spark, root).toPandas(), averages.toPandas())
+
+
+@pytest.mark.parametrize("prefix", ["engine", "a=b 1%:"])
+def test_archive_on_a_mounted_folder_is_laid_out_as_on_any_other(spark, tmp_path, prefix):
+    rows = spark.range(3_000).select(
+        F.lit("2025-01-01").cast("date").alias("event_date"), F.concat(F.lit(prefix), F.lit("-202501010000-20250101"), F.lpad(F.col("id") % 7, 4, "0"),
+                                                                       F.lit(".json")).alias("label"),
+        F.concat(F.lit('{"deviceid": "é'), "id", F.lit('"}')).alias("record"))
+    found = []
+    for n, path in enumerate([f"file:{tmp_path}/tasks", f"{tmp_path}/writer", f"file:{tmp_path}/spread"]):
+        for _ in range(2):  # a second run adds its records
+            archive.write_archive(rows, path, spread=3 if n == 2 else 1)
+        found.append((sorted(p.name for p in (tmp_path / path.rsplit("/")[-1]).glob("*/*") if p.is_dir()),
+                      sorted(map(tuple, archive.read_archive_records(spark, path).collect()))))
+    assert found[0] == found[1] == found[2] and len(found[0][1]) == 6_000
+    assert len(list((tmp_path / "tasks").glob("*/*/*"))) == 14  # one file per window and run, and nothing beside them
+
+
+def test_repeated_pull_replaces_its_lines(spark, tmp_path):
+    rows = spark.range(50).select((F.col("id") % 5).alias("label"), F.col("id").cast("string").alias("value"))
+    for _ in range(2):
+        sinks.write_lines(rows, f"file:{tmp_path}/lines", ("label",), run="4")
+    assert sorted(int(r.value) for r in spark.read.text(f"file:{tmp_path}/lines").collect()) == list(range(50))
