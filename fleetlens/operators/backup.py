@@ -13,17 +13,18 @@ def daily_volumes(ledger: DataFrame, as_of: str = "2025-04-11") -> DataFrame:
     """Per account, tier and redundancy, and for every UTC day from the first entry to the day before ``as_of``:
     gigabytes written, deleted and restored, and ``stored_gb`` at the day's end, which may be negative.
 
-    Repeated entries count once. Movements are summed per day before anything is ordered.
+    Repeated entries count once. Only days with movements are ordered; each then fills the days up to the
+    next one, so no task ever holds or sorts the days of many accounts.
     """
     entries = (ledger.where((F.col("posted_at") < F.lit(as_of).cast("timestamp")) & F.col("movement").isin(*MOVEMENTS.values()))
                .dropDuplicates(["entry_id"]))
     moved = entries.groupBy(*LINE, F.to_date("posted_at").alias("day")).agg(
         *[F.sum(F.when(F.col("movement") == kind, F.col("gb")).otherwise(0)).alias(name) for name, kind in MOVEMENTS.items()])
-    last = F.date_sub(F.lit(as_of).cast("date"), 1)
-    calendar = moved.groupBy(*LINE).agg(F.min("day").alias("first")).select(*LINE, F.explode(F.sequence("first", last)).alias("day"))
-    upto = Window.partitionBy(*LINE).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return (calendar.join(moved, [*LINE, "day"], "left").fillna(0, list(MOVEMENTS))
-            .withColumn("stored_gb", F.sum(F.col("written_gb") - F.col("deleted_gb")).over(upto)))
+    by_day = Window.partitionBy(*LINE).orderBy("day")
+    levels = moved.select("*", F.sum(F.col("written_gb") - F.col("deleted_gb")).over(by_day.rowsBetween(Window.unboundedPreceding, 0)).alias("stored_gb"),
+                          F.coalesce(F.lead("day").over(by_day), F.lit(as_of).cast("date")).alias("_until"))
+    days = levels.withColumnRenamed("day", "_moved").withColumn("day", F.explode(F.sequence("_moved", F.date_sub("_until", 1))))
+    return days.select(*LINE, "day", *[F.when(F.col("day") == F.col("_moved"), F.col(c)).otherwise(0).alias(c) for c in MOVEMENTS], "stored_gb")
 
 
 def storage_cost(volumes: DataFrame, prices: DataFrame, period: str = "month") -> DataFrame:
