@@ -113,3 +113,11 @@ def test_incidents_end_at_gaps_and_need_their_duration(spark):
         ("backlog_high", "q", None, at(), at(minutes=6), 6, 481.0), ("vm_created", "all", None, at(), at(hours=2), 2, 3.0),
         ("failed_calls", "svc", None, at(days=2), at(days=3), 1, 3.0), ("busy_hours", "gce_instance", None, at(), at(hours=2), 2, 3.0)],
         key=str)
+
+
+def test_days_of_many_accounts_are_never_sorted_together(spark, capsys):
+    rows = [(i, dt.datetime(2020, 1, 1 + i % 5, tzinfo=dt.timezone.utc), f"made-up-{i % 3}", "HOT", "LRS", "write", 1) for i in range(30)]
+    ledger = spark.createDataFrame(rows, "entry_id long, posted_at timestamp, account string, tier string, redundancy string, movement string, gb long")
+    backup.daily_volumes(ledger, "2025-01-01").explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate") < plan.index("Sort")  # the plan is printed from its last step to its first
