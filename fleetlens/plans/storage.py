@@ -114,7 +114,8 @@ def export_billing_into(spark: SparkSession, costs: DataFrame, root: str) -> Dat
     Costs are summed per account, day and charge; the table is the system of record and the
     CSV export (one folder per run, header line) is for spreadsheet users. Returns the table.
     """
-    daily = costs.groupBy("account", F.col("day").alias("usage_date"), "charge").agg(
+    # Dealt out first: the ledger is small, so few tasks make its days, and each would keep millions of sums.
+    daily = costs.repartition("account", "day").groupBy("account", F.col("day").alias("usage_date"), "charge").agg(
         F.sum("cost").cast("decimal(38,6)").alias("cost"))
     daily = daily.withColumn("usage_month", F.date_format("usage_date", "yyyy-MM"))
     append_table(daily, f"{root}/table", ("usage_month",))
