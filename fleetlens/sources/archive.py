@@ -30,16 +30,26 @@ def write_archive(rows: DataFrame, path: str, spread: int = 1) -> None:
      .write.mode("append").partitionBy("event_date", "label").text(path))
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """All records of the archive (``record``) with their ``event_date`` and ``label`` folders.
+
+    The many small files are read whole: Spark's line readers copy the configuration for every file, one
+    at a time in each executor, which takes longer than reading it.
+    """
+    files = (spark.read.format("binaryFile").option("basePath", path)
+             .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, event_date DATE, label STRING").load(path))
+    return (files.select("event_date", "label", F.explode(F.split(F.col("content").cast("string"), "\n")).alias("record"))
+            .where(F.trim("record") != ""))
+
+
 def read_archive_records(spark: SparkSession, path: str) -> DataFrame:
     """Archived records with their date and label folders, as written."""
-    raw = (spark.read.option("basePath", path)
-           .schema("value STRING, event_date DATE, label STRING").text(path))
     stamp = F.regexp_extract("label", r"-(\d{12})-\d{12}\.json$", 1)
-    return raw.select(
+    return _lines(spark, path).select(
         F.to_timestamp(stamp, "yyyyMMddHHmm").alias("window_start"),
         "label",
-        F.try_variant_get(F.try_parse_json("value"), "$.deviceid", "string").alias("deviceid"),
-        F.col("value").alias("record"),
+        F.try_variant_get(F.try_parse_json("record"), "$.deviceid", "string").alias("deviceid"),
+        "record",
         "event_date",
     )
 
@@ -50,7 +60,7 @@ def scan_archive(spark: SparkSession, path: str, view: str | None = None) -> Dat
     The schema is declared, never inferred; the epoch-seconds timestamp is read as a number and
     converted, and unknown fields are ignored. Optionally registers a temporary view.
     """
-    df = (spark.read.schema(ARCHIVE_DDL).option("recursiveFileLookup", "true").json(path)
+    df = (_lines(spark, path).select(F.from_json("record", ARCHIVE_DDL).alias("r")).select("r.*")
           .select(epoch_to_timestamp(F.col("timestamp")).alias("timestamp"), "deviceid", "I", "U", "Tm"))
     if view:
         df.createOrReplaceTempView(view)

@@ -155,3 +155,16 @@ def test_repeated_pull_replaces_its_lines(spark, tmp_path):
     for _ in range(2):
         sinks.write_lines(rows, f"file:{tmp_path}/lines", ("label",), run="4")
     assert sorted(int(r.value) for r in spark.read.text(f"file:{tmp_path}/lines").collect()) == list(range(50))
+
+
+def test_archive_is_read_in_whole_files(spark, tmp_path):
+    records = ['{"deviceid": "é", "timestamp": 1735689600.5, "I": 1, "more": [2]}', '{"deviceid":"b","timestamp":1735689601,"Tm":null}']
+    rows = spark.createDataFrame([(r,) for r in records], "record STRING").select(
+        F.lit("2025-01-01").cast("date").alias("event_date"), F.lit("engine-202501010000-202501010001.json").alias("label"), "record")
+    archive.write_archive(rows, f"file:{tmp_path}/archive")
+    table = archive.scan_archive(spark, f"file:{tmp_path}/archive")
+    at = dt.datetime(2025, 1, 1)
+    assert sorted(map(tuple, table.withColumn("timestamp", F.date_format("timestamp", "HH:mm:ss.S")).collect())) == [
+        ("00:00:00.5", "é", 1.0, None, None), ("00:00:01.0", "b", None, None, None)]
+    assert archive.read_archive_records(spark, f"file:{tmp_path}/archive").where(F.col("window_start") == F.lit(at.isoformat())).count() == 2
+    assert "binaryfile" in table._jdf.queryExecution().toString().lower()  # line readers take most of their time to open a file
