@@ -168,3 +168,13 @@ def test_archive_is_read_in_whole_files(spark, tmp_path):
         ("00:00:00.5", "é", 1.0, None, None), ("00:00:01.0", "b", None, None, None)]
     assert archive.read_archive_records(spark, f"file:{tmp_path}/archive").where(F.col("window_start") == F.lit(at.isoformat())).count() == 2
     assert "binaryfile" in table._jdf.queryExecution().toString().lower()  # line readers take most of their time to open a file
+
+
+def test_closed_windows_get_few_files(spark, feed_parts):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for i, part in enumerate(feed_parts):
+        copy_into(spark, part, schema_of("messages"), f"{root}/feed", i)
+    averages = stl.ingest(spark, f"{root}/feed/*", f"{root}/out", lateness="1 day", branches=("averages",))["averages"]
+    files = (spark.read.parquet(averages).select("event_date", "batch", F.input_file_name().alias("file")).distinct()
+             .groupBy("event_date", "batch").count().collect())
+    assert files and max(r[2] for r in files) <= sinks.WRITERS < int(spark.conf.get("spark.sql.shuffle.partitions"))
