@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlens.operators import daily, retention
@@ -178,3 +180,20 @@ def test_closed_windows_get_few_files(spark, feed_parts):
     files = (spark.read.parquet(averages).select("event_date", "batch", F.input_file_name().alias("file")).distinct()
              .groupBy("event_date", "batch").count().collect())
     assert files and max(r[2] for r in files) <= sinks.WRITERS < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_expired_partitions_are_emptied_together(spark, monkeypatch):
+    """Two partitions are emptied; each write waits until the other has begun."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    days = spark.range(3).select("id", F.timestamp_seconds(F.lit(1735689600) + F.col("id") * 86_400).alias("at"))
+    sinks.append_table(days.withColumn("event_date", F.to_date("at")), path, ("event_date",))
+    both, write = threading.Barrier(2), DataFrameWriter.parquet
+
+    def waiting(self, folder, *args, **kwargs):
+        both.wait(60)
+        write(self, folder, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", waiting)
+    empty = retention.remove_expired(spark, path, "at", 1, "2025-01-03T00:00:00Z")
+    assert sorted(str(d) for d, in empty) == ["2025-01-01", "2025-01-02"]
+    assert [r.id for r in spark.read.parquet(path).collect()] == [2]
