@@ -32,7 +32,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 
 def parse_readings(messages: DataFrame) -> DataFrame:
     """Valid readings, one row per message row, with event time taken from the payload."""
-    return classify_messages(messages).where(F.col("reason").isNull()).select(*READING_COLUMNS)
+    return readings_of(classify_messages(messages))
+
+
+def readings_of(classified: DataFrame) -> DataFrame:
+    """The valid readings among decoded messages."""
+    return classified.where(F.col("reason").isNull()).select(*READING_COLUMNS)
 
 
 def reject_messages(messages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import daily, retention
 from fleetlens.operators import telemetry as tm
+from fleetlens.plans.telemetry import expire_rows
 from fleetlens.schemas import schema_of
 from fleetlens.sources import archive, sinks
 from fleetlens.sources.tables import load
@@ -197,3 +198,12 @@ def test_expired_partitions_are_emptied_together(spark, monkeypatch):
     empty = retention.remove_expired(spark, path, "at", 1, "2025-01-03T00:00:00Z")
     assert sorted(str(d) for d, in empty) == ["2025-01-01", "2025-01-02"]
     assert [r.id for r in spark.read.parquet(path).collect()] == [2]
+
+
+def test_retention_tiers_decode_the_feed_once(spark, small_dir, monkeypatch):
+    decoded, classify = [], tm.classify_messages
+    monkeypatch.setattr(tm, "classify_messages", lambda messages: decoded.append(1) or classify(messages))
+    found = expire_rows(spark, small_dir).groupBy("tier").agg(F.sum(F.col("kept") + F.col("expired"))).collect()
+    readings = tm.parse_readings(load(spark, small_dir, "messages"))
+    assert dict(map(tuple, found)) == {"raw": readings.count(), "archive": readings.count(), "averages": tm.window_averages(readings).count()}
+    assert len(decoded) == 2  # once for the tiers, once for the comparison
