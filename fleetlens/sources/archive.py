@@ -30,22 +30,25 @@ def write_archive(rows: DataFrame, path: str, spread: int = 1) -> None:
      .write.mode("append").partitionBy("event_date", "label").text(path))
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archive (``record``) with their ``event_date`` and ``label`` folders.
+FILE_DDL = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
-    The many small files are read whole: Spark's line readers copy the configuration for every file, one
-    at a time in each executor, which takes longer than reading it.
+
+def _lines(files: DataFrame, *keep: str) -> DataFrame:
+    """The records (``record``) in whole files, with the columns ``keep``.
+
+    The archive's many small files are read whole: Spark's line readers copy the configuration for every
+    file, one at a time in each executor, which takes longer than reading it.
     """
-    files = (spark.read.format("binaryFile").option("basePath", path)
-             .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, event_date DATE, label STRING").load(path))
-    return (files.select("event_date", "label", F.explode(F.split(F.col("content").cast("string"), "\n")).alias("record"))
+    return (files.select(*keep, F.explode(F.split(F.col("content").cast("string"), "\n")).alias("record"))
             .where(F.trim("record") != ""))
 
 
 def read_archive_records(spark: SparkSession, path: str) -> DataFrame:
     """Archived records with their date and label folders, as written."""
     stamp = F.regexp_extract("label", r"-(\d{12})-\d{12}\.json$", 1)
-    return _lines(spark, path).select(
+    files = (spark.read.format("binaryFile").option("basePath", path)
+             .schema(f"{FILE_DDL}, event_date DATE, label STRING").load(path))
+    return _lines(files, "event_date", "label").select(
         F.to_timestamp(stamp, "yyyyMMddHHmm").alias("window_start"),
         "label",
         F.try_variant_get(F.try_parse_json("record"), "$.deviceid", "string").alias("deviceid"),
@@ -58,9 +61,11 @@ def scan_archive(spark: SparkSession, path: str, view: str | None = None) -> Dat
     """The archive as a five-column table (timestamp, deviceid, I, U, Tm) over all window folders.
 
     The schema is declared, never inferred; the epoch-seconds timestamp is read as a number and
-    converted, and unknown fields are ignored. Optionally registers a temporary view.
+    converted, and unknown fields are ignored. Optionally registers a temporary view. The folders' names are
+    not made into columns, which would take longer than listing them.
     """
-    df = (_lines(spark, path).select(F.from_json("record", ARCHIVE_DDL).alias("r")).select("r.*")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    df = (_lines(files).select(F.from_json("record", ARCHIVE_DDL).alias("r")).select("r.*")
           .select(epoch_to_timestamp(F.col("timestamp")).alias("timestamp"), "deviceid", "I", "U", "Tm"))
     if view:
         df.createOrReplaceTempView(view)
