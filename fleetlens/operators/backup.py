@@ -54,16 +54,21 @@ def reservation_plan(volumes: DataFrame, prices: DataFrame, block: int = 10_000)
     prices asks for, so the best amount is read off the sorted volumes of the year's days, and only the two
     block sizes around it are compared. Lines without both prices are left out.
     """
-    days = F.sort_array(F.collect_list(F.greatest("stored_gb", F.lit(0))))
-    years = (volumes.groupBy(*LINE, F.year("day").alias("year")).agg(days.alias("volumes"))  # 366 values at most
+    volume = F.greatest("stored_gb", F.lit(0)).alias("volume")
+    # Days of equal volume are counted before anything is collected, so a task holds the ledger's movements, not its days.
+    levels = volumes.groupBy(*LINE, F.year("day").alias("year"), volume).agg(F.count("*").alias("days"))
+    years = (levels.groupBy(*LINE, "year").agg(F.sum("days").alias("n"), F.sort_array(F.collect_list(F.struct("volume", "days"))).alias("volumes"))
              .join(_price(prices, "reservation", "reserve"), ["tier", "redundancy"]).join(_price(prices, "storage", "demand"), ["tier", "redundancy"]))
-    n, scale = F.size("volumes"), 1_000_000
+    n, scale = F.col("n"), 1_000_000
     # So many days may exceed the reservation before another gigabyte pays off.
-    spared = F.when(F.col("demand") > 0, F.expr(f"(size(volumes) * CAST(reserve * {scale} AS BIGINT)) div CAST(demand * {scale} AS BIGINT)")).otherwise(n)
-    best = F.when(spared < n, F.get("volumes", (n - 1 - spared).cast("int"))).otherwise(0)
+    spared = F.when(F.col("demand") > 0, F.expr(f"(n * CAST(reserve * {scale} AS BIGINT)) div CAST(demand * {scale} AS BIGINT)")).otherwise(n)
+    none = F.struct(F.lit(0).cast("long").alias("before"), F.lit(0).cast("long").alias("volume"))
+    reached = F.aggregate("volumes", none, lambda found, x: F.struct(
+        (found.before + x.days).alias("before"), F.when(found.before < n - spared, x.volume).otherwise(found.volume).alias("volume")))
+    best = F.when(spared < n, reached.volume).otherwise(0)
 
     def cost(reserved: Column) -> Column:
-        above = F.aggregate("volumes", F.lit(0).cast("long"), lambda total, v: total + F.greatest(v - reserved, F.lit(0)))
+        above = F.aggregate("volumes", F.lit(0).cast("long"), lambda total, x: total + x.days * F.greatest(x.volume - reserved, F.lit(0)))
         gb = lambda x: x.cast("decimal(20,0)")
         return (gb(n * reserved) * F.col("reserve") + gb(above) * F.col("demand")).cast("decimal(38,6)")
 

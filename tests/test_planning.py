@@ -121,3 +121,11 @@ def test_days_of_many_accounts_are_never_sorted_together(spark, capsys):
     backup.daily_volumes(ledger, "2025-01-01").explain()
     plan = capsys.readouterr().out
     assert 0 < plan.index("Generate") < plan.index("Sort")  # the plan is printed from its last step to its first
+
+
+def test_days_of_equal_volume_are_counted_before_they_are_collected(spark, capsys):
+    volumes = spark.range(400).selectExpr("'made-up' AS account", "'HOT' AS tier", "'LRS' AS redundancy", "date_add(DATE'2024-01-01', CAST(id % 366 AS INT)) AS day", "7L AS stored_gb")
+    prices = spark.createDataFrame([("HOT", "LRS", c, Decimal("0.5")) for c in ("storage", "reservation")], schema_of("storage_prices"))
+    backup.reservation_plan(volumes, prices).explain()
+    plan = capsys.readouterr().out
+    assert plan.index("collect_list") < plan.rindex("count(1)")  # the plan is printed from its last step to its first
