@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import byte_bpe, language_id, mixing, near_duplicates
-from fleetlens.llm.tables import bound_batches, landed, read_table
+from fleetlens.llm.tables import bound_batches, landed, read_table, sent
 
 # A text has a clear language if that language is so many times as likely as a guess.
 LEAST_LIFT = 1.4
@@ -35,8 +35,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group that shares 80 % of its five-word shingles or more."""
-    groups = landed(near_duplicates.near_duplicates(docs, percent=80), "groups")
-    return docs.join(groups.where(~F.col("kept")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    groups = near_duplicates.near_duplicates(docs, percent=80)
+    dropped = sent(landed(groups.where(~F.col("kept")).select("doc_id").distinct(), "dropped-ids"))
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

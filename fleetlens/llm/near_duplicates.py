@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.components import components
 from fleetlens.llm.shingles import sequence_key, shingles, word_hashes
-from fleetlens.llm.tables import landed, read_table
+from fleetlens.llm.tables import landed, read_table, sent
 from fleetlens.llm.units import slices
 
 # All bands miss a link at 85 % similarity with a probability below one in a million, at 80 % below one in ten thousand.
@@ -192,8 +192,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_col: str = "doc_id",
 
     blocks = F.ceil(F.col("n") / BLOCK)
     every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    # Only texts that meet others in a bucket are read again, once; Spark sees how few their ids are.
-    wanted = landed(members.select("doc_id").distinct(), "candidate-ids")
+    # Only texts that meet others in a bucket are read again, once.
+    wanted = sent(landed(members.select("doc_id").distinct(), "candidate-ids"))
     texts = landed(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
                    .join(wanted, "doc_id"), "candidates")
     facts = landed(alone.select("doc_id", "n_shingles", "sketch").join(wanted, "doc_id"), "candidate-sketches")

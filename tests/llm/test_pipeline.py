@@ -21,6 +21,19 @@ def test_copies_with_four_fifths_in_common_are_dropped(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3]
 
 
+def test_texts_stay_in_place_when_copies_are_dropped(spark):
+    docs = spark.createDataFrame([(i, " ".join(words(30, i // 2))) for i in range(40)], "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert left.count() == 20
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_documents_get_the_language_identified(spark):
     # Made-up languages: one writes with the letters a to d, the other with m to p.
     rng = random.Random(4)
