@@ -111,6 +111,17 @@ def test_overheat_alerts_once_per_episode(spark):
     assert b'"deviceid":"d1"' in alerts.first().value
 
 
+def test_devices_that_stay_cool_leave_no_alert_state(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up minute averages: of 40 devices one is hot; another has no valid temperature.
+    rows = spark.range(400).selectExpr("concat('made-up-', id % 40) AS deviceid", "timestamp_seconds(1735689600 + id div 40 * 60) AS window_start",
+                                       "CASE id % 40 WHEN 0 THEN 150D WHEN 1 THEN double('NaN') ELSE 20D END AS Tm")
+    rows.write.parquet(f"{root}/averages/a")
+    alerts = stl.overheat_alerts(spark, f"{root}/averages/*", f"{root}/alerts", f"{root}/chk")
+    assert [r.deviceid for r in alerts.collect()] == ["made-up-0"]
+    assert spark.read.format("statestore").load(f"{root}/chk").count() == 1
+
+
 def test_health_stream_equals_batch(spark, mid_dir):
     """Every third probe arrives up to eight minutes late, in a later file than newer ones."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
