@@ -91,6 +91,22 @@ def test_pairs_seen_once_keep_a_probability_of_their_own(spark):
     assert found == {i: pytest.approx(sum(math.log10(probability(*p)) for p in zip(["^", *t], [*t, ""]))) for i, t in enumerate(texts)}
 
 
+def test_scores_do_not_depend_on_how_pairs_are_dealt_out(spark, monkeypatch):
+    texts = [[w[:2] for w in words(60, i)] for i in range(12)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    together = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 8")).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT", 10)
+    monkeypatch.setattr(language_model, "BUCKET", 40)
+    apart = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id < 8")).collect()}
+    assert {i: r.score for i, r in apart.items()} == {i: pytest.approx(r.score) for i, r in together.items()}
+
+    learnt = Counter(w for t in texts[:8] for w in [*t, ""])
+    for i, text in enumerate(texts):
+        tokens = [*text, ""]
+        assert (apart[i].n_tokens, apart[i].n_known, apart[i].train_tokens) == (61, sum(w in learnt for w in tokens), 8 * 61)
+        assert apart[i].base_score == pytest.approx(sum(math.log10((learnt[w] + 1) / (8 * 61 + len(learnt) + 1)) for w in tokens))
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = [(1, "c", 1, "add", '{"y": 2, "x": 1}', ["b"]), (1, "b", 3, "add", '{"x": "one"}', ["a", "gone"]), (1, "a", 5, "add", '{"x": 1, "z": [1,  2]}', []),
              (1, "p", 6, "add", '{"x": 1}', ["q"]), (1, "q", 7, "nothing", "{broken", ["p"]), (2, None, 1, "add", None, None),
