@@ -155,7 +155,9 @@ def identify(text: Column, model: ByteConvNet | None) -> Column:
                     [pa.array([model.languages[i] for i in best], pa.string()), pa.array(mean[np.arange(len(best)), best].clip(0, 1))],
                     fields=list(kind))
 
-    return F.when(text.rlike(r"\p{L}"), predict(F.lower(text))).otherwise(nothing)
+    # A filter on the result would otherwise run the model once more.
+    once = predict.asNondeterministic()
+    return F.when(text.rlike(r"\p{L}"), once(F.lower(text))).otherwise(nothing)
 
 
 def held_out(folds: int = 5) -> Column:

@@ -62,3 +62,9 @@ def test_mixed_texts_hold_the_token_budget(spark):
     leaves = spark.createDataFrame(list(had.items()), "lang string, tokens long")
     budgets = {r.lang: r.budget for r in mixing.allocate(leaves, ["lang"], sum(had.values()), 4, {}, 0.7).collect()}
     assert tokens(corpus_pipeline.mix_to_weights(spark, docs, "")) == {k: pytest.approx(n, abs=4) for k, n in budgets.items()}
+
+
+def test_languages_are_identified_once(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    plan = corpus_pipeline.keep_known_languages(spark, docs, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
