@@ -11,6 +11,7 @@ from fleetlens.operators import logs as lg
 from fleetlens.operators.json_fields import flat_values, json_objects
 from fleetlens.schemas import schema_of
 from fleetlens.session import work_path
+from fleetlens.sources.sinks import gathered
 from fleetlens.sources.tables import load, stream_path
 
 # Default filter: audit activity of compute instances in the production project.
@@ -41,10 +42,10 @@ def route_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported_logs(spark, path).select("sink", "log_id", "hour", "insert_id", "ts")
 
 
-def export_logs(logs: DataFrame, path: str, writers_per_hour: int = 4) -> None:
-    """Write whole entries as JSON lines; a busy hour of one log is shared by several tasks."""
+def export_logs(logs: DataFrame, path: str) -> None:
+    """Write whole entries as JSON lines, one file per hour of a log; only an hour too large for one task gets more."""
     layout = ("sink", "log_id", "date", "hour_of_day")
-    (lg.routed_rows(logs).repartition(*layout, F.pmod(F.xxhash64("insert_id"), F.lit(writers_per_hour)))
+    (gathered(lg.routed_rows(logs), layout)
      .write.mode("append").partitionBy(*layout).options(**EXPORT_OPTIONS).json(path))
 
 
