@@ -200,6 +200,21 @@ def test_expired_partitions_are_emptied_together(spark, monkeypatch):
     assert [r.id for r in spark.read.parquet(path).collect()] == [2]
 
 
+def test_a_purge_counts_the_rows_once(spark, monkeypatch):
+    """One date expires, one in part, one not; every row comes twice, and some have no time."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    at = F.when(F.col("id") < 12, F.timestamp_seconds(F.lit(1735689600) + F.col("id") * 21_600))  # four a day
+    once = spark.range(14).select("id", at.alias("at")).withColumn("event_date", F.to_date("at"))
+    sinks.append_table(once.unionByName(once), path, ("event_date",))
+    counted, count_if = [], F.count_if
+    monkeypatch.setattr(F, "count_if", lambda condition: counted.append(1) or count_if(condition))
+    found = retention.purge_table(spark, path, "at", 1, "2025-01-03T12:00:00Z", "raw")
+    assert len(counted) == 2  # kept and expired rows
+    assert {(r.tier, r.event_date and r.event_date.day, r.kept, r.expired) for r in found.collect()} == {
+        ("raw", 1, 0, 8), ("raw", 2, 2, 6), ("raw", 3, 8, 0), ("raw", None, 0, 0)}
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == sorted([*range(7, 14)] * 2)
+
+
 def test_retention_tiers_decode_the_feed_once(spark, small_dir, monkeypatch):
     decoded, classify = [], tm.classify_messages
     monkeypatch.setattr(tm, "classify_messages", lambda messages: decoded.append(1) or classify(messages))
